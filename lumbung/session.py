@@ -9,10 +9,14 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHIPPED: set[str] = set()
+
 
 class CheckpointDirMissing(RuntimeError):
     """Raised when a job needs durable materialization but no shared folder is configured."""
@@ -51,3 +55,29 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for job outputs."""
     return f"{checkpoint_root(spark)}/lumbung-{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Python tasks (model calls, HTTP posts) unpickle objects defined here, so
+    the package must be on the workers' path. On a cluster, ship it with
+    ``--py-files`` or install it on the nodes. When the shared checkpoint
+    folder is a mounted path, the package is zipped there once per
+    application and added with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    root = checkpoint_root(spark)
+    if app in _SHIPPED or ("://" in root and not root.startswith("file:")):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{scratch_path(spark, 'package')}.zip".removeprefix("file:")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
