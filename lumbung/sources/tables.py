@@ -119,13 +119,14 @@ def source_records(
     id_column: str,
     value_column: str,
     rank_col: str | None = None,
+    keep_order_key: bool = False,
 ) -> DataFrame:
     """Extract (source_event_id, raw_value) records as stripped text.
 
     Both columns are cast to text and stripped of the whitespace set; rows
     where either is then null or empty are dropped. Repeated ids and rows stay.
     With ``rank_col`` each record gets its 1-based position in ascending order
-    of the uncast id.
+    of the uncast id; ``keep_order_key`` keeps that uncast id as ``_order_id``.
     """
     require_columns(df, [id_column, value_column])
     records = (
@@ -137,7 +138,7 @@ def source_records(
         .where((F.col("source_event_id") != "") & (F.col("raw_value") != ""))
     )
     if rank_col is None:
-        return records.drop("_order_id")
+        return records if keep_order_key else records.drop("_order_id")
     ranked = global_rank(records, [F.col("_order_id").asc_nulls_last()], rank_col=rank_col)
     return ranked.select("source_event_id", "raw_value", rank_col)
 
