@@ -97,3 +97,25 @@ class ChatCompletionLabeller:
         if not content or not content.strip():
             raise ValueError("the model returned an empty reply")
         return content
+
+
+# Session settings that point the jobs at a chat-completions endpoint.
+BASE_URL_SETTING = "spark.lumbung.labeller.baseUrl"
+MODEL_SETTING = "spark.lumbung.labeller.model"
+KEY_ENV_SETTING = "spark.lumbung.labeller.apiKeyEnv"
+
+
+def labeller_from_settings(spark) -> ChatCompletionLabeller | StandInLabeller:
+    """The labeller the session settings name: a chat-completions endpoint, else the stand-in.
+
+    ``spark.lumbung.labeller.baseUrl`` and ``spark.lumbung.labeller.model``
+    select the endpoint; ``spark.lumbung.labeller.apiKeyEnv`` names the
+    environment variable holding the key on the executors.
+    """
+    base_url = spark.conf.get(BASE_URL_SETTING, None)
+    if not base_url:
+        return StandInLabeller()
+    model = spark.conf.get(MODEL_SETTING, None)
+    if not model:
+        raise ValueError(f"{MODEL_SETTING} must name the model when {BASE_URL_SETTING} is set")
+    return ChatCompletionLabeller(model, base_url, spark.conf.get(KEY_ENV_SETTING, "LABELLER_API_KEY"))
