@@ -126,7 +126,7 @@ def source_records(
     Both columns are cast to text and stripped of the whitespace set; rows
     where either is then null or empty are dropped. Repeated ids and rows stay.
     With ``rank_col`` each record gets its 1-based position in ascending order
-    of the uncast id; ``keep_order_key`` keeps that uncast id as ``_order_id``.
+    of the uncast id, then of the value; ``keep_order_key`` keeps that uncast id as ``_order_id``.
     """
     require_columns(df, [id_column, value_column])
     records = (
@@ -139,7 +139,8 @@ def source_records(
     )
     if rank_col is None:
         return records if keep_order_key else records.drop("_order_id")
-    ranked = global_rank(records, [F.col("_order_id").asc_nulls_last()], rank_col=rank_col)
+    # Equal ids are ordered by value, so the rank of every record is repeatable.
+    ranked = global_rank(records, [F.col("_order_id").asc_nulls_last(), F.col("raw_value")], rank_col=rank_col)
     return ranked.select("source_event_id", "raw_value", rank_col)
 
 
