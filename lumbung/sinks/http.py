@@ -159,13 +159,15 @@ def post_batches(
     timeout: float = 30.0,
     max_retries: int = 3,
     retry_delay: float = 2.0,
-    concurrency: int = 1,
+    concurrency: int | None = None,
     on_error: str = "raise",
 ) -> DataFrame:
     """Post every body and return the materialized receipts, one per batch.
 
-    ``concurrency`` tasks post in parallel; order across batches holds only
-    with 1. ``on_error='raise'`` aborts with the last error text when a batch
+    ``concurrency`` tasks post in parallel (default: the shuffle partition
+    count), each a contiguous range of batch indexes in ascending order. A
+    target that needs strict global order takes ``concurrency=1``, which puts
+    every post in one task. ``on_error='raise'`` aborts with the last error text when a batch
     still fails after its retries (earlier batches stay loaded);
     ``'dead_letter'`` returns the receipts so the failed rows can be routed.
     The bearer token is read from the environment variable ``token_env`` on
@@ -176,7 +178,8 @@ def post_batches(
     url = base_url.rstrip("/") + path
     ship_package(bodies.sparkSession)
     run = _poster(url, transport or urllib_transport, token_env, timeout, max_retries, retry_delay)
-    ordered = bodies.repartitionByRange(concurrency, "batch_index").sortWithinPartitions("batch_index")
+    parallel = concurrency or int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = bodies.repartitionByRange(parallel, "batch_index").sortWithinPartitions("batch_index")
     receipts = materialize(ordered.mapInPandas(run, RECEIPT_SCHEMA))
     if on_error == "raise":
         failed = receipts.where(~F.col("loaded")).orderBy("batch_index").select("batch_index", "error_message").first()
