@@ -139,5 +139,5 @@ def label_coverage(key_counts: DataFrame, total_rows: DataFrame, dictionary: Dat
         ),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count(F.col("_labelled")).alias("labelled_keys"),
-    ).withColumn("_one", F.lit(1))
-    return total_rows.withColumn("_one", F.lit(1)).join(keyed, "_one").drop("_one")
+    )
+    return keyed.select(total_rows.select("rows").scalar().alias("rows"), "*")

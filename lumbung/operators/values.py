@@ -147,20 +147,15 @@ def hot_keys(keys: DataFrame, min_share: float, key_col: str = "raw_value") -> D
         raise ValueError("min_share must be in (0, 1]")
     hashed = keys.select(F.col(key_col).alias("_key"), F.xxhash64(key_col).alias("_h"))
     per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_hash.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
-    candidates = (
-        per_hash.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_n") >= F.col("_total") * min_share)
-    )
+    # The total is a scalar subquery: one number, no join with the per-hash counts.
+    total = per_hash.agg(F.sum("_n")).scalar()
+    candidates = per_hash.where(F.col("_n") >= total * min_share)
     # At most 1 / min_share hashes qualify: a proven bound for the broadcast below.
-    exact = (
-        hashed.join(F.broadcast(candidates.select("_h", "_total")), "_h")
-        .groupBy("_key", "_total")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    exact = hashed.join(F.broadcast(candidates.select("_h")), "_h").groupBy("_key").agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    return exact.where(F.col("rows") >= F.col("_total") * min_share).select(
+    return exact.where(F.col("rows") >= total * min_share).select(
         F.col("_key").alias(key_col),
         F.col("rows"),
-        (F.col("rows") / F.col("_total")).alias("share"),
+        (F.col("rows") / total).alias("share"),
     )

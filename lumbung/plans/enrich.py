@@ -37,13 +37,8 @@ class Enriched:
 def hot_from_counts(key_counts: DataFrame, column_name: str, min_share: float = HOT_SHARE) -> DataFrame:
     """Keys of one column holding at least ``min_share`` of its keyed rows (at most 1 / min_share)."""
     col = key_counts.where(F.col("column_name") == column_name)
-    total = col.agg(F.sum("rows").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        col.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("rows") >= F.col("_total") * min_share)
-        .select("raw_value")
-    )
+    total = col.agg(F.sum("rows")).scalar()
+    return col.where(F.col("rows") >= total * min_share).select("raw_value")
 
 
 def append_label_text(
