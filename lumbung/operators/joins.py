@@ -7,6 +7,11 @@ single value (or the null key) may fill a large share of the rows, which would
 send all those rows to one reducer. ``lookup_join`` therefore salts the hot keys:
 rows of a hot key are spread over ``salt_buckets`` buckets and only the hot
 dictionary entries (a bounded set) are replicated once per bucket.
+
+The salt is a hash of the row's own content, not a random number, so a task
+that is run again after a lost executor sends every row to the same bucket
+as before. Exact copies of one row share a bucket; adaptive execution splits
+such a bucket further by map output (``spark.sql.adaptive.skewJoin``).
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from lumbung.operators.values import hot_keys
 
@@ -55,9 +61,10 @@ def lookup_join(
     hot_flags = hot.select(F.col(row_key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True))
     flagged = rows.join(F.broadcast(hot_flags), F.col(row_key) == F.col("_hot_key"), "left").drop("_hot_key")
     spread = F.coalesce(F.col("_hot"), F.lit(False)) | F.col(row_key).isNull()
-    salted_rows = flagged.withColumn(
-        "_salt", F.when(spread, F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0))
-    ).drop("_hot")
+    # Map and variant values cannot be hashed; the other columns identify the row well enough.
+    hashable = [F.col(f"`{f.name}`") for f in rows.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(buckets)).cast("int") if hashable else F.lit(0)
+    salted_rows = flagged.withColumn("_salt", F.when(spread, salt).otherwise(F.lit(0))).drop("_hot")
     dict_flagged = payload.join(F.broadcast(hot_flags), F.col("_dict_key") == F.col("_hot_key"), "left").drop(
         "_hot_key"
     )

@@ -8,6 +8,7 @@ write itself so the data is not scanned a second time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from lumbung.functions.text import label_text
 from lumbung.session import materialize
 from lumbung.sources.tables import quoted, require_columns
 
+log = logging.getLogger(__name__)
+
 RECORD_COLUMNS = ["source_event_id", "raw_value", "labels", "confidence_score", "model_name", "categorized_at"]
 
 
@@ -107,7 +110,7 @@ def write_dry_run(
 
     Rows go to ``path/rows`` as JSON Lines; the summary, with the number of
     rows saved, goes to ``path/summary.json``. The summary and a preview of
-    ``preview_rows`` rows are printed.
+    ``preview_rows`` rows are logged at INFO level.
     """
     saved = write_jsonl(rows, f"{path}/rows", "overwrite")
     full = {**summary, "saved_rows": saved}
@@ -115,9 +118,10 @@ def write_dry_run(
     spark.createDataFrame([(json.dumps(full, ensure_ascii=False, default=str),)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{path}/summary.json")
-    print(json.dumps(full, ensure_ascii=False, default=str))
-    for line in read_jsonl_lines(spark, f"{path}/rows").limit(preview_rows).collect():
-        print(line["line"])
+    log.info("dry run summary: %s", json.dumps(full, ensure_ascii=False, default=str))
+    if log.isEnabledFor(logging.INFO):
+        for line in read_jsonl_lines(spark, f"{path}/rows").limit(preview_rows).collect():
+            log.info("dry run row: %s", line["line"])
     return full
 
 
