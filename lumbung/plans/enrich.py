@@ -35,10 +35,15 @@ class Enriched:
 
 
 def hot_from_counts(key_counts: DataFrame, column_name: str, min_share: float = HOT_SHARE) -> DataFrame:
-    """Keys of one column holding at least ``min_share`` of its keyed rows (at most 1 / min_share)."""
+    """Keys of one column holding at least ``min_share`` of its keyed rows (at most 1 / min_share).
+
+    ``key_counts`` is the materialized (column_name, raw_value, rows) table; its
+    row total is read once as a single number, so the hot-key filter is a plain
+    comparison with a literal in every plan that uses it.
+    """
     col = key_counts.where(F.col("column_name") == column_name)
-    total = col.agg(F.sum("rows")).scalar()
-    return col.where(F.col("rows") >= total * min_share).select("raw_value")
+    total = col.agg(F.sum("rows").alias("total")).first()["total"] or 0
+    return col.where(F.col("rows") >= F.lit(total * min_share)).select("raw_value")
 
 
 def append_label_text(
