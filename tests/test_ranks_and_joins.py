@@ -53,6 +53,32 @@ def test_lookup_join_with_a_hot_key_equals_plain_join(spark):
         assert sum(as_rows(salted).values()) == (3000 if how == "left" else matched)
 
 
+def test_hot_key_rows_spread_over_reducers_and_land_the_same_way_twice(spark):
+    # A third of the rows share one key, including a group of exact copies.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(1500)] + [(-1, "hot")] * 200
+    df = spark.createDataFrame(rows, "id int, k string")
+    dictionary = spark.createDataFrame([(f"k{j}", j) for j in range(50)] + [("hot", -1)], "k string, v int")
+    hot = find_hot_keys(df, "k", 0.05)
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def placed():
+            joined = lookup_join(df, "k", dictionary, "k", how="left", hot=hot, salt_buckets=6)
+            return sorted(
+                (r["id"], r["p"])
+                for r in joined.where(F.col("k") == "hot").select("id", F.spark_partition_id().alias("p")).collect()
+            )
+        first = placed()
+        assert len({p for i, p in first if i >= 0}) > 1
+        assert len({p for i, p in first if i < 0}) == 1
+        assert first == placed()
+        assert len(first) == 500 + 200
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+
+
 def test_batches_cut_sorted_keys_per_column(spark):
     keys = [("a", f"v{i:03d}") for i in range(250)] + [("b", "x"), ("b", "Y"), ("b", "é")]
     df = spark.createDataFrame(keys, "column_name string, raw_value string").repartition(5)
