@@ -27,7 +27,7 @@ SCHEMA = (
     "amount int, tags array<string>, place struct<city:string>"
 )
 
-# Odd values: blanks of every kind, ideographic padding, UUIDs with padding and in upper case,
+# Values made up for the test: blanks of every kind, ideographic padding, UUIDs padded and upper-cased,
 # UUID look-alikes with a bad version or variant digit, nulls and repeated rows.
 ROWS = [
     ("  ", "　Jalan Raya ", " 123e4567-e89b-12d3-a456-426614174000\n", "123E4567-E89B-62D3-A456-426614174000",
