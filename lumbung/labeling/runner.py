@@ -134,7 +134,9 @@ def label_keys(
     parallel = concurrency or int(spark.conf.get("spark.sql.shuffle.partitions"))
     max_tries = max_retries + 1 if policy == FAIL_FAST else 1
 
-    batches = materialize(assign_batches(keys.select("column_name", "raw_value"), batch_size))
+    # The ranks behind the batch numbers are already checkpointed; the batches are a
+    # deterministic projection of them, so they are not written a second time.
+    batches = assign_batches(keys.select("column_name", "raw_value"), batch_size)
     requests = build_requests(batch_requests(batches, hints), language, max_words)
     requests = materialize(requests)
     pending = requests.select(
