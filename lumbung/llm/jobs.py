@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.decontamination import benchmark_leaks
+from lumbung.llm.language_model import score_texts
 from lumbung.llm.mixing import mix_sources
+from lumbung.llm.neighbours import nearest
 from lumbung.llm.ngram_join import similar_components
+from lumbung.llm.repeats import strip_repeats
+from lumbung.llm.secrets import scan_secrets
 from lumbung.llm.sharding import shard_of, shuffle_into_shards
 from lumbung.llm.toxicity import grade_toxicity
+from lumbung.llm.url_rules import judge_urls
 from lumbung.session import ship_package
 
 
@@ -47,3 +52,40 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("key").alias("law")
     )
     return shuffle_into_shards(rows, 40).withColumn("grown_shard", shard_of(F.col("doc_id"), 41))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page again: host rules first, then rules mined from the urls they decide."""
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    return judge_urls(table(spark, folder, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every vector whose id is divisible by 20."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, a digest of their spans, and all spans as text."""
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    found = scan_secrets(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"), of_kind("hex").alias("n_hex"),
+        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
+    )
+
+
+def stripped_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 100-byte passages that occur earlier in the corpus."""
+    return strip_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under the trained model and under plain word frequencies."""
+    return score_texts(table(spark, folder, "documents"))
