@@ -37,6 +37,7 @@ SMOOTH = 0.1
 LOWER = np.arange(256)
 LOWER[65:91] += 32
 RARE = Packing({"text": "i8", "copies": "i4"}, {"word": "u8", "times": "i4"})
+SUMS = Packing({}, {"text": "i8", "known": "i4", "rare": "f8"})
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -105,11 +106,13 @@ class Vocabulary:
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("times"), "word").limit(KNOWN_WORDS).toArrow()
+    whole = counts.groupBy("shared").agg(F.sum("times").alias("times"), F.count("*").alias("words")).toArrow()
+    # At most 10 * KNOWN_WORDS words can have such a share, however large the vocabulary.
+    frequent = counts.where(F.col("times") * (10 * KNOWN_WORDS) >= sum(whole.column("times").to_pylist()))
+    top = frequent.orderBy(F.desc("times"), "word").limit(KNOWN_WORDS).toArrow()
     word, times, shared = (top.column(c).to_numpy() for c in ("word", "times", "shared"))
     own = np.arange(len(word)) < OWN_CLASSES
     classes = np.where(own, np.arange(len(word)), OWN_CLASSES + shared.astype(np.int64))
-    whole = counts.groupBy("shared").agg(F.sum("times").alias("times"), F.count("*").alias("words")).toArrow()
     class_total, class_distinct = np.zeros(OWN_CLASSES + SHARED_CLASSES, np.int64), np.zeros(OWN_CLASSES + SHARED_CLASSES, np.int64)
     at = OWN_CLASSES + whole.column("shared").to_numpy().astype(np.int64)
     class_total[at], class_distinct[at] = whole.column("times").to_numpy(), whole.column("words").to_numpy()
@@ -221,18 +224,31 @@ def _scatter_rare(known: Vocabulary, buckets: int) -> Callable[[Iterator[pa.Reco
     return run
 
 
-def _score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    got = RARE.unpack(batches)
-    order = np.lexsort((got["text"], got["word"]))
-    got = {name: x[order] for name, x in got.items()}
-    cuts = runs(got["word"])
-    seen = np.add.reduceat(got["times"].astype(np.int64) * got["copies"], cuts[:-1]) if len(order) else np.zeros(0, np.int64)
-    count = np.repeat(seen, np.diff(cuts))
-    one = runs(got["word"], got["text"])[:-1]
-    text, at = np.unique(got["text"][one], return_inverse=True)
-    times, count = got["times"][one], count[one]
-    sums = [np.bincount(at, weights=times * x, minlength=len(text)) for x in (count > 0, np.log10(count + SMOOTH))]
-    yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(sums[0].astype(np.int64)), pa.array(sums[1])], ["text", "rare_known", "rare"])
+def _score_rare(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What the rare words of this task add to each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = RARE.unpack(batches)
+        order = np.lexsort((got["text"], got["word"]))
+        got = {name: x[order] for name, x in got.items()}
+        cuts = runs(got["word"])
+        seen = np.add.reduceat(got["times"].astype(np.int64) * got["copies"], cuts[:-1]) if len(order) else np.zeros(0, np.int64)
+        count = np.repeat(seen, np.diff(cuts))
+        one = runs(got["word"], got["text"])[:-1]
+        text, at = np.unique(got["text"][one], return_inverse=True)
+        times, count = got["times"][one], count[one]
+        known, rare = (np.bincount(at, weights=times * x, minlength=len(text)) for x in (count > 0, np.log10(count + SMOOTH)))
+        bucket = (text.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+        yield from SUMS.pack(bucket, np.zeros(len(text), np.int64), {}, {"text": text, "known": known, "rare": rare})
+
+    return run
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    got = SUMS.unpack(batches)
+    text, at = np.unique(got["text"], return_inverse=True)
+    known, rare = (np.bincount(at, weights=got[name], minlength=len(text)) for name in ("known", "rare"))
+    yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(known.astype(np.int64)), pa.array(rare)], ["text", "rare_known", "rare"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -257,7 +273,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, held_out boolean, n_tokens long, text long, known long, base double, model double"
     frequent = docs.mapInArrow(_score_frequent(known, chances), schema)
     packed = docs.mapInArrow(_scatter_rare(known, 4 * parts), RARE.schema).repartition(parts, "bucket")
-    rare = packed.mapInArrow(_score_rare, "text long, rare_known long, rare double").groupBy("text").agg(F.sum("rare_known").alias("rare_known"), F.sum("rare").alias("rare"))
+    sums = packed.mapInArrow(_score_rare(4 * parts), SUMS.schema).repartition(parts, "bucket")
+    rare = sums.mapInArrow(_add_up, "text long, rare_known long, rare double")
     extra = F.coalesce("rare", F.lit(0.0))
     return frequent.join(rare, "text", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
