@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from lumbung.session import materialize
 LENGTH, ANCHOR = 100, 32
 WIDE_ANCHOR = 2_000
 SLICE = 1 << 18
-PLACES = Packing({"doc": "i8"}, {"anchor": "u8", "stretch": "u8", "start": "i4", "end": "i4"})
+PLACES = Packing({"doc": "i8"}, {"anchor": "u8", "stretch": "u8", "start": "i4", "length": "u1"})
 _BYTES = np.random.default_rng(20240502).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -53,7 +54,7 @@ def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, stretch hash, start and end of the stretch for one text; empty below ``LENGTH`` bytes.
+    """Anchor hash, stretch hash, start and length of the stretch for one text; empty below ``LENGTH`` bytes.
 
     Windows are taken in slices, so a very long text needs no more memory than a
     short one; a stretch cut by a slice edge is two stretches.
@@ -77,7 +78,7 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
         place = at[start]
         inner = (start + end - 64) // 2
         stretch = mix(mix(mix(h[start]) + h[inner]) + h[end - 64] + ((place - start) * 256 + end - start).astype(np.uint64))
-        parts.append((grams[place], stretch, start + a, end + a))
+        parts.append((grams[place], stretch, start + a, end - start))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
 
 
@@ -101,7 +102,7 @@ def _scatter(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 for k in range(len(offsets) - 1):
                     found.append(_anchors(data[offsets[k] : offsets[k + 1]]))
                     owner.append(np.full(len(found[-1][0]), a + k))
-            values = dict(zip(("anchor", "stretch", "start", "end"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+            values = dict(zip(("anchor", "stretch", "start", "length"), map(np.concatenate, zip(*found, strict=True)), strict=True))
             got, first = _settle(values | {"doc": docs[np.concatenate(owner)], "owner": np.concatenate(owner)})
             # Repeats within the batch are settled here: they go anywhere, marked by anchor 0, and only first places meet.
             got["anchor"] = np.where(first, got["anchor"] | np.uint64(1), np.uint64(0))
@@ -122,14 +123,22 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, anchor in ((settled, None), ({n: x[~first] for n, x in got.items()}, None), ({n: x[first & (kinds > 1)] for n, x in got.items()}, kinds[first & (kinds > 1)])):
         n = len(rows["doc"])
         marks = [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())] if anchor is None else [pa.array(rows["anchor"].view(np.int64)), pa.array(anchor.astype(np.int64))]
-        yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["start"]), pa.array(rows["end"]), *marks], ["doc_id", "start", "end", "anchor", "kinds"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["start"]), pa.array(rows["start"] + rows["length"]), *marks], ["doc_id", "start", "end", "anchor", "kinds"])
+
+
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes: they are shuffled twice, at about half the size of Spark's own compression."""
+    codec = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        data = [codec.compress((text.as_py() or "").encode()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], ["doc_id", "data"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of every stretch."""
     for batch in batches:
         for k in range(batch.num_rows):
-            data = batch.column("text")[k].as_py().encode()
+            data = zstandard.decompress(batch.column("data")[k].as_py())
             places = [p for p in batch.column("places")[k].as_py() if p["end"] <= len(data)]
             columns = [[batch.column("doc_id")[k].as_py()] * len(places), *([p[name] for p in places] for name in ("start", "anchor", "kinds")), [data[p["start"] : p["end"]] for p in places]]
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -237,17 +246,18 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(passage, pa.binary())], ["doc_id", "start", "passage"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, squeezed: DataFrame) -> DataFrame:
     """(doc_id, start, end): byte ranges of ``docs`` (doc_id, text) that occur earlier; ranges may overlap.
 
     Earlier means a smaller doc_id, or the same document and a smaller start.
+    ``squeezed`` has the same texts compressed (doc_id, data).
     """
     parts = partitions(docs)
     texts = docs.where("doc_id is not null and octet_length(text) >= 100").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     met = texts.mapInArrow(_scatter(4 * parts), PLACES.schema).repartition(parts, "bucket").mapInArrow(_meet, "doc_id long, start int, end int, anchor long, kinds long")
     met = materialize(met)
     places = met.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "anchor", "kinds")).alias("places"))
-    stretches = materialize(texts.join(places, "doc_id").mapInArrow(_cut, "doc_id long, start int, anchor long, kinds long, bytes binary"))
+    stretches = materialize(squeezed.join(places, "doc_id").mapInArrow(_cut, "doc_id long, start int, anchor long, kinds long, bytes binary"))
     narrow = stretches.where(F.col("kinds") <= WIDE_ANCHOR).select("doc_id", "start", "anchor", "bytes")
     by_array = narrow.repartition(parts, "anchor").mapInArrow(_array_scan, "doc_id long, start int, end int")
     passages = stretches.where(F.col("kinds") > WIDE_ANCHOR).mapInArrow(_passages, "doc_id long, start int, passage binary")
@@ -260,8 +270,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            data = (text.as_py() or "").encode()
+        for text, spans in zip(batch.column("data"), batch.column("spans"), strict=True):
+            data = zstandard.decompress(text.as_py())
             kept, removed, runs_, at = [], 0, 0, 0
             ends = -1
             for start, end in sorted((s["start"], min(s["end"], len(data))) for s in spans.as_py() or ()):
@@ -288,6 +298,7 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     earlier occurrence for others. Rows that share a doc_id are one document in
     this order; what is removed from one is removed from each.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    squeezed = texts.mapInArrow(_squeeze, "doc_id long, data binary")
+    spans = repeated_spans(texts, squeezed).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return squeezed.join(spans, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
