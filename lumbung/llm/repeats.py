@@ -219,7 +219,7 @@ def _array_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(got).sort_by("anchor")
     docs, starts, anchors = (rows.column(c).to_numpy() for c in ("doc_id", "start", "anchor"))
     texts, cuts = rows.column("bytes").to_pylist(), runs(anchors)
-    out: list[tuple[int, int, int]] = []
+    longest: dict[tuple[int, int], int] = {}
     a = 0
     while a < len(cuts) - 1:
         b = a + 1  # several small anchors share an array
@@ -227,9 +227,19 @@ def _array_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b += 1
         base = int(cuts[a])
         for length, places in maximal_repeats(texts[base : cuts[b]]):
-            where = sorted((int(docs[base + s]), int(starts[base + s]) + k) for s, k in places)
-            out += [(doc, start, start + length) for doc, start in where if (doc, start) != where[0]]
+            where = [(int(docs[base + s]), int(starts[base + s]) + k) for s, k in places]
+            earliest = min(where)
+            for place in where:
+                if place != earliest:
+                    longest[place] = max(longest.get(place, 0), length)
         a = b
+    # Repeats lie in one another; what is removed is their union.
+    out: list[list[int]] = []
+    for (doc, start), length in sorted(longest.items()):
+        if out and out[-1][0] == doc and start <= out[-1][2]:
+            out[-1][2] = max(out[-1][2], start + length)
+        else:
+            out.append([doc, start, start + length])
     columns = list(zip(*out, strict=True)) if out else [[], [], []]
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "start", "end"])
 
