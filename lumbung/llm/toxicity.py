@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from lumbung.llm.tokens import shingle_sets, text_pieces
 
-SAMPLE = 20_000
+SAMPLE = 10_000
 LEAST_TEXTS = 5
 SURPRISE = 4.0  # standard deviations
 
