@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 def instructions(language: str = "Indonesian", max_words: int = 5) -> str:
     """The instruction text that precedes every payload."""
     return (
-        "Assign category labels to every text value in the payload below.\n"
-        f"- Each label is a noun phrase of 1 to {max_words} words, written in {language}.\n"
-        "- Merge only near-duplicates, misspellings and exact synonyms; keep technically different items apart.\n"
-        "- Prefer the specific category over a broad one.\n"
-        "- A value that names several goods or services, for example two joined by 'dan', gets one label for each.\n"
-        "- Use the column hint, when given, to understand the values.\n"
-        "- List every value exactly once, copied exactly as given, in the field raw_value.\n"
-        "- Reply with one bare JSON object that follows required_output_schema, with no Markdown and no other text.\n"
-        "\nPayload:\n"
+        f"You tag purchasing records. The payload holds raw_values; give each one tags in {language}.\n\n"
+        "Tags:\n"
+        f"* name the thing bought, in no more than {max_words} words, as narrowly as the text allows;\n"
+        "* two spellings of one thing share a tag, but two kinds of thing never do;\n"
+        "* a text such as 'kertas dan tinta' buys two things and has two tags.\n\n"
+        "Answer:\n"
+        "* a single JSON object shaped like required_output_schema, and nothing before or after it;\n"
+        "* one mapping for each of the raw_values, whose raw_value is the unchanged text;\n"
+        "* column_hint, if there is one, says what the column is about.\n\n"
+        "Payload:\n"
     )
 
 

@@ -86,7 +86,7 @@ def _call_batches(labeller, max_words: int):
                 try:
                     text = labeller.complete(request)
                 except Exception as exc:  # a failed call is a failed completion, retried like one
-                    error = f"{type(exc).__name__}: {exc}"[:2000]
+                    error = f"{type(exc).__name__}: {exc}"
                 out.append(
                     {
                         "column_name": row.column_name,
@@ -98,7 +98,7 @@ def _call_batches(labeller, max_words: int):
                         "reply_text": text if text is not None else "",
                         "call_error": error,
                         "model_name": labeller.model_name,
-                        "replied_at": datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None),
+                        "replied_at": datetime.datetime.now(datetime.timezone.utc),
                     }
                 )
             yield pd.DataFrame(out, columns=[c.split()[0] for c in REPLY_SCHEMA.split(", ")])
@@ -118,6 +118,7 @@ def label_keys(
     concurrency: int | None = None,
     run_id: int = 0,
     raise_on_failure: bool = True,
+    exact_values: bool = False,
 ) -> Labelling:
     """Label distinct ``(column_name, raw_value)`` keys and build the value dictionary.
 
@@ -125,6 +126,7 @@ def label_keys(
     values included; a value mapped by several batches keeps the labels of
     the highest batch. Under ``fail_fast`` a failing batch raises
     ``LabellingFailed`` (after all tries) unless ``raise_on_failure`` is off.
+    With ``exact_values`` padding belongs to a value, and replies must repeat it.
     """
     check_batch_size(batch_size)
     if policy not in (FAIL_FAST, BEST_EFFORT):
@@ -149,7 +151,7 @@ def label_keys(
         if pending.isEmpty():
             break
         called = pending.repartition(parallel).mapInPandas(call, REPLY_SCHEMA)
-        judged = judge_replies(called.withColumn("run_id", F.lit(run_id).cast("bigint")), max_words)
+        judged = judge_replies(called.withColumn("run_id", F.lit(run_id).cast("bigint")), max_words, exact_values)
         judged = judged.withColumn(
             "error_code", F.when(F.col("call_error").isNotNull(), F.lit("call_error")).otherwise(F.col("error_code"))
         )

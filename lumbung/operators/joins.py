@@ -89,7 +89,7 @@ def label_records(records: DataFrame, dictionary: DataFrame, model_name: str, ru
     ``confidence_score`` 0.0, ``model_name`` and one ``categorized_at`` for the
     whole run (the run start, fixed on the driver when the plan is built).
     """
-    stamp = run_time or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    stamp = run_time or datetime.datetime.now(datetime.timezone.utc)
     joined = lookup_join(records, "raw_value", dictionary.withColumnRenamed("raw_value", "_v"), "_v", how="inner")
     return joined.select(
         "source_event_id",

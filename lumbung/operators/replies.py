@@ -41,9 +41,9 @@ MAPPING_SHAPE = "OBJECT<labels: ARRAY<STRING>, raw_value: STRING>"
 BATCH_KEY = ["run_id", "column_name", "batch_index"]
 
 
-def _mapping_error(m: Column, i: Column, keys: Column, max_words: int) -> Column:
+def _mapping_error(m: Column, i: Column, keys: Column, max_words: int, clean) -> Column:
     labels = F.try_variant_get(m, "$.labels", "array<string>")
-    value = strip_ws(F.try_variant_get(m, "$.raw_value", "string"))
+    value = clean(F.try_variant_get(m, "$.raw_value", "string"))
     well_formed = (
         F.coalesce(F.schema_of_variant(m) == F.lit(MAPPING_SHAPE), F.lit(False))
         & ~F.exists(labels, lambda label: label.isNull())
@@ -58,7 +58,7 @@ def _mapping_error(m: Column, i: Column, keys: Column, max_words: int) -> Column
     )
 
 
-def judge_replies(replies: DataFrame, max_words: int = 5) -> DataFrame:
+def judge_replies(replies: DataFrame, max_words: int = 5, exact_values: bool = False) -> DataFrame:
     """Add ``error_code``, ``column_description`` and the parsed ``mappings`` to each reply.
 
     Needs ``reply_text`` and ``requested_values``. ``column_description`` is
@@ -66,14 +66,18 @@ def judge_replies(replies: DataFrame, max_words: int = 5) -> DataFrame:
     an array of (raw_value, labels) structs, stripped, in reply order; it is
     filled whenever the reply has a mappings list. ``missing`` holds the
     requested values absent from the reply, sorted, for replies that pass
-    rules 0-8.
+    rules 0-8. With ``exact_values`` the values keep their padding.
     """
+    clean = (lambda value: value) if exact_values else strip_ws
     text = F.col("reply_text")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     step = replies.withColumn("_wrapped", wrapped)
     step = step.withColumn(
         "_single",
-        F.coalesce(F.array_size(F.try_variant_get("_wrapped", "$", "array<variant>")) == 2, F.lit(False)),
+        # One element alone and two with another behind: text that opens a second element fails one of them.
+        F.coalesce(F.array_size(F.try_variant_get("_wrapped", "$", "array<variant>")) == 2, F.lit(False))
+        & F.coalesce(F.array_size(F.try_variant_get(alone, "$", "array<variant>")) == 1, F.lit(False)),
     ).withColumn("_root", F.try_variant_get("_wrapped", "$[0]", "variant"))
     root = F.col("_root")
     description = F.try_variant_get(root, "$.column_description", "variant")
@@ -87,12 +91,12 @@ def judge_replies(replies: DataFrame, max_words: int = 5) -> DataFrame:
         ),
     ).withColumn("_maps", F.try_variant_get(root, "$.mappings", "array<variant>"))
     maps = F.col("_maps")
-    keys = F.transform(maps, lambda m: strip_ws(F.try_variant_get(m, "$.raw_value", "string")))
+    keys = F.transform(maps, lambda m: clean(F.try_variant_get(m, "$.raw_value", "string")))
     step = step.withColumn("_keys", keys)
     step = step.withColumn(
         "_map_errors",
         F.filter(
-            F.transform(maps, lambda m, i: _mapping_error(m, i, F.col("_keys"), max_words)),
+            F.transform(maps, lambda m, i: _mapping_error(m, i, F.col("_keys"), max_words, clean)),
             lambda e: e.isNotNull(),
         ),
     )
@@ -114,7 +118,7 @@ def judge_replies(replies: DataFrame, max_words: int = 5) -> DataFrame:
     parsed = F.transform(
         maps,
         lambda m: F.struct(
-            strip_ws(F.try_variant_get(m, "$.raw_value", "string")).alias("raw_value"),
+            clean(F.try_variant_get(m, "$.raw_value", "string")).alias("raw_value"),
             F.transform(F.try_variant_get(m, "$.labels", "array<string>"), lambda x: strip_ws(x)).alias(
                 "labels"
             ),

@@ -185,7 +185,7 @@ def staged_load_batches(spark, root: str, batch_size: int = 10) -> DataFrame:
     """Staged records in id order cut into load batches, each with a content-derived key."""
     events = S.read_table(spark, root, "event_staging")
     records = S.source_records(events, "source_event_id", "raw_value", keep_order_key=True)
-    batched = load_batches(records, ["_order_id"], batch_size)
+    batched = load_batches(records, ["_order_id", "raw_value"], batch_size)
     keys = batched.groupBy("batch_index").agg(
         F.sha2(
             F.array_join(

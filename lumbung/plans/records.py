@@ -56,7 +56,7 @@ def label_extracted_records(
     dictionary = labelling.dictionary.where(F.col("column_name") == "raw_value").select(
         F.col("raw_value").alias("_v"), "labels"
     )
-    stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    stamp = datetime.datetime.now(datetime.timezone.utc)
     hot = hot_from_counts(counts, "raw_value")
     joined = lookup_join(records, "raw_value", dictionary, "_v", how="inner", hot=hot)
     labelled = joined.select(
@@ -144,7 +144,7 @@ def deliver_records(
     """
     batched = materialize(load_batches(labelled, ["source_event_id"], batch_size))
     receipts = post_batches(
-        batch_bodies(batched, [c for c in labelled.columns]),
+        batch_bodies(batched, list(labelled.columns), unkeyed=["categorized_at"]),
         base_url,
         transport=transport or AcceptingTransport(),
         on_error="dead_letter",

@@ -74,38 +74,23 @@ def column_report(
     check_batch_size(batch_size)
     names = list(targets)
     check_targets(df, names)
-    texts = None
-    if cast_values:
-        # Table mode: distinct texts trimmed of spaces only. The model sees each
-        # text's whitespace-stripped form once (a padded copy would otherwise come
-        # back stripped and fail its batch); every text maps to its form's labels.
-        texts = distinct_cast_values(df, names).withColumn("_key", text_key("raw_value"))
-        keys = texts.where(F.col("_key").isNotNull()).select("column_name", F.col("_key").alias("raw_value")).distinct()
-    else:
-        keys = distinct_keys(df, names).select("column_name", "raw_value")
+    # Table mode: texts trimmed of spaces only; other padding is part of the value the model labels.
+    keys = distinct_cast_values(df, names) if cast_values else distinct_keys(df, names).select("column_name", "raw_value")
     labelling = label_keys(
         keys,
         labeller or StandInLabeller(),
         batch_size=batch_size,
         policy=BEST_EFFORT,
         hints=dict(targets),
+        exact_values=cast_values,
         **label_options,
     )
     dictionary = labelling.dictionary
-    if texts is not None:
-        batch_of = labelling.batches.select(
-            "column_name", F.col("raw_value").alias("_key"), F.col("batch_index").alias("_batch")
-        )
-        dictionary = (
-            texts.join(dictionary.withColumnRenamed("raw_value", "_key"), ["column_name", "_key"], "left")
-            .drop("batch_index")
-            .join(batch_of, ["column_name", "_key"], "left")
-            .select(
-                "column_name",
-                "raw_value",
-                F.coalesce("labels", F.array().cast("array<string>")).alias("labels"),
-                F.col("_batch").alias("batch_index"),
-            )
+    if cast_values:
+        labels = F.coalesce("labels", F.array().cast("array<string>")).alias("labels")
+        found = dictionary.drop("batch_index")
+        dictionary = labelling.batches.join(found, ["column_name", "raw_value"], "left").select(
+            "column_name", "raw_value", labels, "batch_index"
         )
     return ColumnReport(
         columns=_summary(labelling, targets, batch_size),

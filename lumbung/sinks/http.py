@@ -72,11 +72,15 @@ def _normalized_sources(names: Sequence[str]) -> list[tuple[str, int]]:
     return [(k, last[k]) for k in dict.fromkeys(keys)]
 
 
-def batch_bodies(batched: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def batch_bodies(
+    batched: DataFrame, columns: Sequence[str] | None = None, unkeyed: Sequence[str] = ()
+) -> DataFrame:
     """One request body per batch: (batch_index, row_count, body, batch_key).
 
     ``batched`` holds ``load_rank`` and ``batch_index`` beside the data columns.
     Keys are normalized, values made JSON-safe, rows kept in load order.
+    ``batch_key`` follows from the rows without the ``unkeyed`` columns (such as
+    the run time), so that a later run sends the same rows under the same key.
     """
     data_cols = [c for c in (columns or batched.columns) if c not in ("load_rank", "batch_index")]
     positional = batched.select(
@@ -84,16 +88,18 @@ def batch_bodies(batched: DataFrame, columns: Sequence[str] | None = None) -> Da
     )
     sources = _normalized_sources(data_cols)
     line = row_json(positional, [f"_c{i}" for _, i in sources], names=[k for k, _ in sources])
-    lines = positional.select("load_rank", "batch_index", line.alias("_line"))
+    keyed = row_json(positional, [f"_c{i}" for i, c in enumerate(data_cols) if c not in unkeyed])
+    lines = positional.select("load_rank", "batch_index", line.alias("_line"), F.sha2(keyed, 256).alias("_digest"))
     grouped = lines.groupBy("batch_index").agg(
-        F.array_sort(F.collect_list(F.struct("load_rank", "_line"))).alias("_rows")
+        F.array_sort(F.collect_list(F.struct("load_rank", "_line", "_digest"))).alias("_rows")
     )
     body = F.concat(F.lit('{"rows": ['), F.array_join(F.transform("_rows", lambda r: r["_line"]), ", "), F.lit("]}"))
     return grouped.select(
         "batch_index",
         F.array_size("_rows").cast("int").alias("row_count"),
         body.alias("body"),
-    ).withColumn("batch_key", F.sha2(F.col("body"), 256))
+        F.sha2(F.array_join(F.transform("_rows", lambda r: r["_digest"]), ","), 256).alias("batch_key"),
+    )
 
 
 def urllib_transport(url: str, headers: dict, body: bytes, timeout: float) -> int:
@@ -110,12 +116,15 @@ class AcceptingTransport:
         return 200
 
 
-def _poster(url: str, transport, token_env: str | None, timeout: float, max_retries: int, retry_delay: float):
+def _poster(url: str, transport, token_env: str | None, timeout: float, max_retries: int, retry_delay: float, abort: bool):
     def run(frames):
         token = os.environ.get(token_env) if token_env else None
+        stopped = False
         for frame in frames:
             out = []
             for row in frame.itertuples(index=False):
+                if stopped:
+                    break
                 headers = {"Content-Type": "application/json", "Idempotency-Key": row.batch_key}
                 if token:
                     headers["Authorization"] = f"Bearer {token}"
@@ -131,7 +140,7 @@ def _poster(url: str, transport, token_env: str | None, timeout: float, max_retr
                     except Exception as exc:  # every raising load is retried alike
                         code = getattr(exc, "code", None)
                         status = int(code) if isinstance(code, int) else None
-                        error = f"{type(exc).__name__}: {exc}"[:4000]
+                        error = f"{type(exc).__name__}: {exc}"
                         if attempt < max_retries and retry_delay > 0:
                             time.sleep(retry_delay)
                 out.append(
@@ -145,6 +154,7 @@ def _poster(url: str, transport, token_env: str | None, timeout: float, max_retr
                         "error_message": error,
                     }
                 )
+                stopped = abort and error is not None
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RECEIPT_SCHEMA.split(", ")])
 
     return run
@@ -168,7 +178,8 @@ def post_batches(
     count), each a contiguous range of batch indexes in ascending order. A
     target that needs strict global order takes ``concurrency=1``, which puts
     every post in one task. ``on_error='raise'`` aborts with the last error text when a batch
-    still fails after its retries (earlier batches stay loaded);
+    still fails after its retries (earlier batches stay loaded, and the task that
+    met the failure posts no further batch);
     ``'dead_letter'`` returns the receipts so the failed rows can be routed.
     The bearer token is read from the environment variable ``token_env`` on
     the executor and never enters a DataFrame or an error text.
@@ -177,7 +188,7 @@ def post_batches(
         raise ValueError("on_error must be 'raise' or 'dead_letter'")
     url = base_url.rstrip("/") + path
     ship_package(bodies.sparkSession)
-    run = _poster(url, transport or urllib_transport, token_env, timeout, max_retries, retry_delay)
+    run = _poster(url, transport or urllib_transport, token_env, timeout, max_retries, retry_delay, on_error == "raise")
     parallel = concurrency or int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = bodies.repartitionByRange(parallel, "batch_index").sortWithinPartitions("batch_index")
     receipts = materialize(ordered.mapInPandas(run, RECEIPT_SCHEMA))

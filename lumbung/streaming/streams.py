@@ -100,16 +100,18 @@ class IncrementalLabels:
         labelling = label_keys(
             fresh, self.labeller, policy=self.policy, run_id=batch_id, **self.label_options
         )
-        new_entries = labelling.dictionary.select("column_name", "raw_value", "labels", "batch_index")
+        # Replies may map values nobody asked for; stored, they would label a value twice later on.
+        new_entries = labelling.dictionary.join(fresh, ["column_name", "raw_value"], "left_semi").select(
+            "column_name", "raw_value", "labels", "batch_index"
+        )
         new_entries.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
         stored_now = spark.read.parquet(f"{self.folder}/batch_id={batch_id}")
-        # Replies may map values nobody asked for; only the keys of this micro-batch are kept.
-        stored_now = stored_now.join(keys, ["column_name", "raw_value"], "left_semi")
+        labelling.errors.write.mode("overwrite").parquet(f"{self.folder}-errors/batch_id={batch_id}")
         return hits.unionByName(stored_now)
 
 
 def _stamp() -> datetime.datetime:
-    return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    return datetime.datetime.now(datetime.timezone.utc)
 
 
 def start_record_etl(
@@ -128,15 +130,23 @@ def start_record_etl(
     Every micro-batch extracts stripped (id, value) records, labels the values
     that no earlier micro-batch labelled (best-effort), inner-joins the records
     to the entries and writes them, stamped with the micro-batch time, to
-    ``sink/batch_id=<n>`` as Parquet. Late rows are simply new input.
+    ``sink/batch_id=<n>`` as Parquet. Late rows are simply new input. When the
+    model fails a batch of values, its status goes to ``<dictionary_folder>-errors``
+    and the records wait in ``<dictionary_folder>-waiting`` for the next
+    micro-batch, which asks for their values again.
     """
     labels = IncrementalLabels(events.sparkSession, dictionary_folder, labeller, BEST_EFFORT, **label_options)
     name = model_name or labels.labeller.model_name
+    waiting = f"{labels.folder}-waiting"
+    spark = events.sparkSession
+    spark.createDataFrame([], "source_event_id string, raw_value string").write.mode("ignore").parquet(f"{waiting}/batch_id=-1")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(source_records(batch, id_column, value_column))
+        held = batch.sparkSession.read.parquet(waiting).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        records = materialize(source_records(batch, id_column, value_column).unionByName(held))
         keys = records.select(F.lit("raw_value").alias("column_name"), "raw_value").distinct()
         entries = labels.label(keys, batch_id).select("raw_value", "labels")
+        records.join(entries, "raw_value", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch_id={batch_id}")
         labelled = label_records(records, entries, name, _stamp())
         labelled.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
