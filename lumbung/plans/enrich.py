@@ -20,7 +20,7 @@ from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import FAIL_FAST, Labelling, label_keys
 from lumbung.operators.joins import HOT_SHARE, lookup_join
 from lumbung.operators.values import distinct_keys
-from lumbung.session import materialize
+from lumbung.session import materialize, scratch_path
 from lumbung.sinks.files import write_dry_run, write_jsonl
 from lumbung.sources.tables import quoted, read_table, require_columns
 
@@ -147,21 +147,38 @@ def enrich_rows_dry_run(
 # Jobs over a folder of tables ------------------------------------------------------------
 
 
+def deliver_enriched(spark, df: DataFrame, targets: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """Enrich, write the rows as JSON Lines to a fresh folder and print the counts; returns the rows.
+
+    Labels are final before the first row is written, so a failed batch leaves no output.
+    """
+    path = scratch_path(spark, name)
+    enriched = enrich_rows(df, targets, id_column)
+    written = write_jsonl(enriched.rows, path, "overwrite")
+    print(f"{name}: {df.count()} source rows, {written} output rows, {written} loaded into {path}")
+    return enriched.rows
+
+
 def enrich_packages(spark, root: str) -> DataFrame:
     """Every tender package with labels of its package name (stand-in labeller, batch 100)."""
     packages = read_table(spark, root, "tender_packages")
-    return enrich_rows(packages, ["package_name"], "package_id").rows
+    return deliver_enriched(spark, packages, ["package_name"], "package_id", "enriched-packages")
 
 
 def enrich_staged_events(spark, root: str) -> DataFrame:
     """Every staged event with labels of its raw value; the hot value is salted in the join."""
     events = read_table(spark, root, "event_staging")
-    return enrich_rows(events, ["raw_value"], "source_event_id").rows
+    return deliver_enriched(spark, events, ["raw_value"], "source_event_id", "enriched-events")
+
+
+def enrich_planned_packages(spark, root: str) -> DataFrame:
+    """Every planned package with labels of its name, status and procurement method."""
+    plans = read_table(spark, root, "package_plans")
+    targets = ["package_name", "status", "procurement_method"]
+    return deliver_enriched(spark, plans, targets, "plan_code", "enriched-plans")
 
 
 def enrich_packages_dry_run(spark, root: str) -> DataFrame:
     """Dry run of the package enrichment: rows and summary saved to a fresh scratch folder."""
-    from lumbung.session import scratch_path
-
     packages = read_table(spark, root, "tender_packages")
     return enrich_rows_dry_run(packages, ["package_name"], "package_id", scratch_path(spark, "enrich-dry-run"))

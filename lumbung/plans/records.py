@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import BEST_EFFORT, Labelling, label_keys
+from lumbung.operators.columns import resolve_id_column, resolve_value_column
 from lumbung.operators.dictionary import column_dictionary
 from lumbung.operators.joins import label_records, lookup_join
 from lumbung.plans.enrich import hot_from_counts
@@ -110,7 +111,25 @@ def staged_records(spark, root: str) -> DataFrame:
 
 def record_etl_records(spark, root: str) -> DataFrame:
     """Labelled records of the staged events (stand-in labeller, model name 'stand-in')."""
-    return label_extracted_records(staged_records(spark, root)).labelled
+    return deliver_run(spark, staged_records(spark, root), "staged-events")
+
+
+def resolved_column_records(spark, root: str) -> DataFrame:
+    """Labelled records of the planned packages, whose id and value columns are chosen by rule."""
+    plans = read_table(spark, root, "package_plans")
+    id_column = resolve_id_column(plans, "package_plans")
+    value_column, _ = resolve_value_column(plans, "package_plans", id_column)
+    print(f"package_plans: id column {id_column}, value column {value_column}")
+    return deliver_run(spark, source_records(plans, id_column, value_column), "planned-packages")
+
+
+def deliver_run(spark, records: DataFrame, name: str) -> DataFrame:
+    """Label the records, load them in batches of ten and print the totals; returns the labelled records."""
+    run = label_extracted_records(records)
+    values = run.labelling.batches.count()
+    totals = deliver_records(run.labelled, "http://localhost", scratch_path(spark, f"{name}-dead-letters"))
+    print(f"{name}: {records.count()} records, {values} values, {run.labelling.errors.count()} failed batches, load {totals}")
+    return run.labelled
 
 
 def record_etl_summary(spark, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.functions.text import text_key
+from lumbung.functions.text import strip_ws, text_key
 from lumbung.operators import dictionary as D
 from lumbung.operators import receipts as RC
 from lumbung.operators import replies as R
@@ -167,3 +167,24 @@ def batches_to_send_again(spark, root: str) -> DataFrame:
 def rejected_staged_records(spark, root: str) -> DataFrame:
     records = source_records(read_table(spark, root, "event_staging"), "source_event_id", "raw_value")
     return dead_letters(records, _receipts(spark, root))
+
+
+def budget_per_label(spark, root: str) -> DataFrame:
+    """Packages, budget and agencies per fiscal year and stored label of the package name.
+
+    A package counts in full under each of its labels; those without any form
+    one row per year with a null label.
+    """
+    packages = read_table(spark, root, "tender_packages").select("package_name", "fiscal_year", "budget", "agency_id")
+    newest = F.struct("labelled_at", "batch_index", "entry_id")
+    entries = read_table(spark, root, "label_dictionary").where("column_name = 'package_name'")
+    entries = entries.groupBy(F.col("raw_value").alias("_value")).agg(F.max_by("labels", newest).alias("labels"))
+    named = F.array_distinct(F.filter(F.transform("labels", lambda x: strip_ws(x)), lambda x: x != ""))
+    # Packages are summed per name first: a name that many packages share meets its labels once.
+    keyed = packages.withColumn("_key", strip_ws(F.col("package_name")))
+    money = keyed.groupBy("_key", "fiscal_year").agg(F.count("*").alias("n"), F.sum("budget").alias("budget"), F.collect_set("agency_id").alias("ids"))
+    labelled = money.join(entries, F.col("_key") == F.col("_value"), "left").select("fiscal_year", "n", "budget", "ids", F.explode_outer(named).alias("label"))
+    totals = labelled.groupBy("fiscal_year", "label").agg(F.sum("n").alias("packages"), F.sum("budget").cast("decimal(28,2)").alias("total_budget"))
+    agencies = labelled.select("fiscal_year", "label", F.explode("ids").alias("id")).groupBy("fiscal_year", "label").agg(F.count_distinct("id").alias("agencies"))
+    same = F.col("t.fiscal_year").eqNullSafe(F.col("a.fiscal_year")) & F.col("t.label").eqNullSafe(F.col("a.label"))
+    return totals.alias("t").join(agencies.alias("a"), same, "left").select("t.*", F.coalesce("agencies", F.lit(0)).cast("bigint").alias("agencies"))
