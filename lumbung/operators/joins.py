@@ -5,8 +5,8 @@ execution a small dictionary is broadcast at run time from its measured size,
 and a large one is sort-merge joined. What the optimizer cannot see is that a
 single value (or the null key) may fill a large share of the rows, which would
 send all those rows to one reducer. ``lookup_join`` therefore salts the hot keys:
-rows of a hot key are spread over ``salt_buckets`` buckets and only the hot
-dictionary entries (a bounded set) are replicated once per bucket.
+rows of a hot key are spread over as many buckets as they would fill half
+partitions, and only the hot dictionary entries are replicated, once per bucket.
 
 The salt is a hash of the row's own content, not a random number, so a task
 that is run again after a lost executor sends every row to the same bucket
@@ -18,19 +18,40 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
+from lumbung.operators.ranking import row_hash
 from lumbung.operators.values import hot_keys
+from lumbung.session import materialize
 
-# Share of rows from which a key is treated as hot; at most 1 / HOT_SHARE keys qualify.
-HOT_SHARE = 0.001
 
+def _half_partitions(df: DataFrame) -> int:
+    """Twice the shuffle partitions: a key with a larger share than one in this many is hot."""
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def find_hot_keys(keys: DataFrame, key_col: str, min_share: float = HOT_SHARE) -> DataFrame:
-    """Hot keys of a key column (null keys excluded), at most ``1 / min_share`` rows."""
-    return hot_keys(keys.where(F.col(key_col).isNotNull()).select(key_col), min_share, key_col).select(key_col)
+
+def find_hot_keys(keys: DataFrame, key_col: str, min_share: float | None = None) -> DataFrame:
+    """Hot keys of a key column (null keys excluded) with the ``buckets`` to spread each over.
+
+    Without ``min_share`` a key is hot when its rows fill half a shuffle
+    partition. At most ``1 / min_share`` keys qualify.
+    """
+    halves = _half_partitions(keys)
+    found = hot_keys(keys.where(F.col(key_col).isNotNull()).select(key_col), min_share or 1 / halves, key_col)
+    return found.select(key_col, F.ceil(F.col("share") * halves).cast("int").alias("buckets"))
+
+
+def hot_from_counts(key_counts: DataFrame, column_name: str) -> DataFrame:
+    """Hot keys of one column and their ``buckets``, from the materialized (column_name, raw_value, rows).
+
+    The row total is read once as a single number, so the filter is a plain
+    comparison with a literal in every plan that uses it.
+    """
+    col = key_counts.where(F.col("column_name") == column_name)
+    total = col.agg(F.sum("rows").alias("total")).first()["total"] or 0
+    fill = F.col("rows") * _half_partitions(key_counts) / F.lit(max(total, 1))
+    return col.where(fill >= 1).select("raw_value", F.ceil(fill).cast("int").alias("buckets"))
 
 
 def lookup_join(
@@ -45,7 +66,8 @@ def lookup_join(
     """Join ``rows`` to ``dictionary`` (unique in ``dict_key``) on ``row_key`` = ``dict_key``.
 
     ``how`` is ``left`` (every row kept) or ``inner``. ``hot`` is a bounded
-    frame of hot key values (column ``row_key``); without it the join is plain.
+    frame of hot key values (column ``row_key``) with their ``buckets``, which
+    ``salt_buckets`` replaces by one number for all; without it the join is plain.
     Null keys never match; in a left join their rows are spread like hot keys.
     The dictionary's key column is dropped from the output.
     """
@@ -55,42 +77,41 @@ def lookup_join(
     if hot is None:
         joined = rows.join(payload, F.col(row_key) == F.col("_dict_key"), how)
         return joined.drop("_dict_key")
-    spark = rows.sparkSession
-    buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The hot list is bounded by construction, so both broadcasts below are safe.
-    hot_flags = hot.select(F.col(row_key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True))
-    flagged = rows.join(F.broadcast(hot_flags), F.col(row_key) == F.col("_hot_key"), "left").drop("_hot_key")
-    spread = F.coalesce(F.col("_hot"), F.lit(False)) | F.col(row_key).isNull()
-    # Map and variant values cannot be hashed; the other columns identify the row well enough.
-    hashable = [F.col(f"`{f.name}`") for f in rows.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
-    salt = F.pmod(F.xxhash64(*hashable), F.lit(buckets)).cast("int") if hashable else F.lit(0)
-    salted_rows = flagged.withColumn("_salt", F.when(spread, salt).otherwise(F.lit(0))).drop("_hot")
-    dict_flagged = payload.join(F.broadcast(hot_flags), F.col("_dict_key") == F.col("_hot_key"), "left").drop(
-        "_hot_key"
-    )
-    salted_dict = dict_flagged.withColumn(
-        "_dict_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop("_hot")
-    joined = salted_rows.join(
-        salted_dict,
-        (F.col(row_key) == F.col("_dict_key")) & (F.col("_salt") == F.col("_dict_salt")),
-        how,
-    )
-    return joined.drop("_dict_key", "_salt", "_dict_salt")
+    buckets = F.lit(salt_buckets) if salt_buckets else F.col("buckets")
+    spread = F.broadcast(hot.select(F.col(row_key).alias("_hot_key"), buckets.alias("_buckets")))
+
+    def flagged(df: DataFrame, key: str) -> DataFrame:
+        return df.join(spread, F.col(key) == F.col("_hot_key"), "left").drop("_hot_key")
+
+    over_nulls = F.when(F.col(row_key).isNull(), salt_buckets or _half_partitions(rows))
+    salt: Column = F.pmod(row_hash(rows), F.coalesce("_buckets", over_nulls, F.lit(1))).cast("int")
+    salted_rows = flagged(rows, row_key).withColumn("_salt", salt).drop("_buckets")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1))
+    salted_dict = flagged(payload, "_dict_key").withColumn("_dict_salt", copies).drop("_buckets")
+    same = (F.col(row_key) == F.col("_dict_key")) & (F.col("_salt") == F.col("_dict_salt"))
+    return salted_rows.join(salted_dict, same, how).drop("_dict_key", "_salt", "_dict_salt")
 
 
-def label_records(records: DataFrame, dictionary: DataFrame, model_name: str, run_time=None) -> DataFrame:
+def value_counts(records: DataFrame) -> DataFrame:
+    """Rows per distinct value of extracted records, as a written (column_name, raw_value, rows) table."""
+    counts = records.groupBy("raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    return materialize(counts.select(F.lit("raw_value").alias("column_name"), "raw_value", "rows"))
+
+
+def label_records(
+    records: DataFrame, dictionary: DataFrame, model_name: str, run_time=None, counts: DataFrame | None = None
+) -> DataFrame:
     """Inner-join records to the dictionary and stamp them with provenance.
 
     ``dictionary`` holds (raw_value, labels). Every record gets
     ``confidence_score`` 0.0, ``model_name`` and one ``categorized_at`` for the
     whole run (the run start, fixed on the driver when the plan is built).
+    ``counts`` are the ``value_counts`` of the records, when they are known.
     """
     stamp = run_time or datetime.datetime.now(datetime.timezone.utc)
-    joined = lookup_join(records, "raw_value", dictionary.withColumnRenamed("raw_value", "_v"), "_v", how="inner")
+    hot = hot_from_counts(value_counts(records) if counts is None else counts, "raw_value")
+    joined = lookup_join(records, "raw_value", dictionary.withColumnRenamed("raw_value", "_v"), "_v", how="inner", hot=hot)
     return joined.select(
         "source_event_id",
         "raw_value",

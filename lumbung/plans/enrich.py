@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import label_text, text_key
 from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import FAIL_FAST, Labelling, label_keys
-from lumbung.operators.joins import HOT_SHARE, lookup_join
+from lumbung.operators.joins import hot_from_counts, lookup_join
 from lumbung.operators.values import distinct_keys
 from lumbung.session import materialize, scratch_path
 from lumbung.sinks.files import write_dry_run, write_jsonl
@@ -34,18 +34,6 @@ class Enriched:
     key_counts: DataFrame  # column_name, raw_value, rows
 
 
-def hot_from_counts(key_counts: DataFrame, column_name: str, min_share: float = HOT_SHARE) -> DataFrame:
-    """Keys of one column holding at least ``min_share`` of its keyed rows (at most 1 / min_share).
-
-    ``key_counts`` is the materialized (column_name, raw_value, rows) table; its
-    row total is read once as a single number, so the hot-key filter is a plain
-    comparison with a literal in every plan that uses it.
-    """
-    col = key_counts.where(F.col("column_name") == column_name)
-    total = col.agg(F.sum("rows").alias("total")).first()["total"] or 0
-    return col.where(F.col("rows") >= F.lit(total * min_share)).select("raw_value")
-
-
 def append_label_text(
     rows: DataFrame,
     targets: Sequence[str],

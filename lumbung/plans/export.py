@@ -27,7 +27,7 @@ from lumbung.sinks.http import (
     load_totals,
     post_batches,
 )
-from lumbung.sources.tables import read_table, require_columns, source_records
+from lumbung.sources.tables import quoted, read_table, require_columns, source_records
 
 # Default columns of the ordered package export, in order.
 ORDERED_EXPORT_COLUMNS = ["package_id", "package_name", "status", "budget", "announced_at", "tags", "location"]
@@ -77,11 +77,12 @@ def export_table_ordered(
     """
     require_columns(df, [*columns, order_by])
     scanned = df.select(*dict.fromkeys([*columns, order_by]))
-    batched = load_batches(scanned, [F.col(order_by).asc_nulls_last()], batch_size)
+    batched = load_batches(scanned, [quoted(order_by)], batch_size)
     payload = batched.select(
         "load_rank", "batch_index", row_json(batched, list(columns)).alias("payload")
     )
-    summary = {"row_count": payload.count(), "sample": [r["payload"] for r in payload.orderBy("load_rank").limit(3).collect()]}
+    first = payload.where("load_rank <= 3").orderBy("load_rank").collect()
+    summary = {"row_count": df.count(), "sample": [r["payload"] for r in first]}
     if not dry_run and base_url is not None:
         receipts = post_batches(batch_bodies(batched, list(columns)), base_url, transport=transport, **post_options)
         summary.update(load_totals(receipts).first().asDict())

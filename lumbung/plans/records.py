@@ -8,7 +8,6 @@ batches; rows of failed batches (or ids a sink rejects) become dead letters.
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,8 +17,7 @@ from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import BEST_EFFORT, Labelling, label_keys
 from lumbung.operators.columns import resolve_id_column, resolve_value_column
 from lumbung.operators.dictionary import column_dictionary
-from lumbung.operators.joins import label_records, lookup_join
-from lumbung.plans.enrich import hot_from_counts
+from lumbung.operators.joins import label_records, value_counts
 from lumbung.session import materialize, scratch_path
 from lumbung.sinks.files import write_dead_letters, write_jsonl
 from lumbung.sinks.http import AcceptingTransport, batch_bodies, load_batches, load_totals, post_batches
@@ -44,9 +42,7 @@ def label_extracted_records(
 ) -> RecordRun:
     """Label the distinct values of extracted records and keep the records that got labels."""
     labeller = labeller or StandInLabeller()
-    counts = materialize(
-        records.groupBy("raw_value").agg(F.count(F.lit(1)).alias("rows")).withColumn("column_name", F.lit("raw_value"))
-    )
+    counts = value_counts(records)
     labelling = label_keys(
         counts.select("column_name", "raw_value"),
         labeller,
@@ -55,19 +51,9 @@ def label_extracted_records(
         **label_options,
     )
     dictionary = labelling.dictionary.where(F.col("column_name") == "raw_value").select(
-        F.col("raw_value").alias("_v"), "labels"
-    )
-    stamp = datetime.datetime.now(datetime.timezone.utc)
-    hot = hot_from_counts(counts, "raw_value")
-    joined = lookup_join(records, "raw_value", dictionary, "_v", how="inner", hot=hot)
-    labelled = joined.select(
-        "source_event_id",
-        "raw_value",
-        "labels",
-        F.lit(0.0).alias("confidence_score"),
-        F.lit(model_name or labeller.model_name).alias("model_name"),
-        F.lit(stamp).cast("timestamp").alias("categorized_at"),
+        "raw_value", "labels"
     )
+    labelled = label_records(records, dictionary, model_name or labeller.model_name, counts=counts)
     return RecordRun(records=records, labelled=labelled, labelling=labelling)
 
 
@@ -126,10 +112,11 @@ def resolved_column_records(spark, root: str) -> DataFrame:
 def deliver_run(spark, records: DataFrame, name: str) -> DataFrame:
     """Label the records, load them in batches of ten and print the totals; returns the labelled records."""
     run = label_extracted_records(records)
+    labelled = materialize(run.labelled)
     values = run.labelling.batches.count()
-    totals = deliver_records(run.labelled, "http://localhost", scratch_path(spark, f"{name}-dead-letters"))
+    totals = deliver_records(labelled, "http://localhost", scratch_path(spark, f"{name}-dead-letters"))
     print(f"{name}: {records.count()} records, {values} values, {run.labelling.errors.count()} failed batches, load {totals}")
-    return run.labelled
+    return labelled
 
 
 def record_etl_summary(spark, root: str) -> DataFrame:
@@ -145,7 +132,11 @@ def record_etl_summary(spark, root: str) -> DataFrame:
 def label_stored_records(spark, root: str) -> DataFrame:
     """Staged event records joined to the merged stored dictionary of column 'raw_value'."""
     entries = read_table(spark, root, "label_dictionary")
-    return label_records(staged_records(spark, root), column_dictionary(entries, "raw_value"), STORED_MODEL)
+    staged = staged_records(spark, root)
+    counts = value_counts(staged)
+    totals = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("records"), F.count("*").alias("found")).first()
+    print(f"staged events: {totals.records} records, {totals.found} distinct values")
+    return label_records(staged, column_dictionary(entries, "raw_value"), STORED_MODEL, counts=counts)
 
 
 def deliver_records(
@@ -159,9 +150,10 @@ def deliver_records(
     """Post labelled records to the HTTP API in id-ordered batches; route failed batches' rows to dead letters.
 
     A batch that still raises after its retries does not stop the load; its
-    rows are written to ``dead_letter_path`` (only when there are some).
+    rows are written to ``dead_letter_path`` (only when there are some). The
+    records are read several times, so they should be written ones.
     """
-    batched = materialize(load_batches(labelled, ["source_event_id"], batch_size))
+    batched = load_batches(labelled, ["source_event_id"], batch_size)
     receipts = post_batches(
         batch_bodies(batched, list(labelled.columns), unkeyed=["categorized_at"]),
         base_url,

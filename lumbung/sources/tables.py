@@ -104,13 +104,13 @@ def source_table(
     """Scan named columns, optionally ranked in ascending order of one column (nulls last).
 
     Every name must exist (case-sensitive). With ``order_by`` the result gains
-    ``rank_col``, the 1-based position in that order; ties take any order.
+    ``rank_col``, the 1-based position in that order; ties follow by content.
     """
     require_columns(df, [*columns, *([order_by] if order_by else [])])
     projected = df.select(*[quoted(c) for c in dict.fromkeys([*columns, *([order_by] if order_by else [])])])
     if order_by is None:
         return projected.select(*[quoted(c) for c in columns])
-    ranked = global_rank(projected, [quoted(order_by).asc_nulls_last()], rank_col=rank_col)
+    ranked = global_rank(projected, [quoted(order_by)], rank_col=rank_col)
     return ranked.select(*[quoted(c) for c in columns], rank_col)
 
 
@@ -140,7 +140,7 @@ def source_records(
     if rank_col is None:
         return records if keep_order_key else records.drop("_order_id")
     # Equal ids are ordered by value, so the rank of every record is repeatable.
-    ranked = global_rank(records, [F.col("_order_id").asc_nulls_last(), F.col("raw_value")], rank_col=rank_col)
+    ranked = global_rank(records, ["_order_id", "raw_value"], rank_col=rank_col)
     return ranked.select("source_event_id", "raw_value", rank_col)
 
 

@@ -17,7 +17,7 @@ def test_global_rank_matches_sorted_positions(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["a", "b", "c"]), rnd.randint(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, v int, i int").repartition(7)
-    ranked = global_rank(df, ["v", "i"], group=["g"], rank_col="r", num_partitions=5).collect()
+    ranked = global_rank(df, ["v", "i"], group=["g"], rank_col="r", rows_per_range=300).collect()
     want = {}
     for g in "abc":
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
