@@ -10,7 +10,6 @@ trigger instead and keep the sink growing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lumbung.operators.dictionary import column_dictionary
 from lumbung.plans.enrich import SUFFIX
@@ -46,7 +45,7 @@ def stream_label_records(spark: SparkSession, root: str) -> DataFrame:
     dictionary = column_dictionary(read_table(spark, root, "label_dictionary"), "raw_value")
     sink, checkpoint, _ = _folders(spark, "stream-label-records")
     S.run_to_end(S.start_label_records(events, dictionary, sink, checkpoint, STORED_MODEL))
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 def stream_enrich_events(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +71,4 @@ def stream_load_summary(spark: SparkSession, root: str) -> DataFrame:
     receipts = S.table_stream(spark, _table_path(root, "load_receipts"), FILES_PER_TRIGGER)
     sink, checkpoint, _ = _folders(spark, "stream-load-summary")
     S.run_to_end(LT.start_load_totals(receipts, sink, checkpoint))
-    return LT.current_totals(spark.read.parquet(sink)).select(
-        *[F.col(c) for c in ("run_id", "sink_type", "total_records", "loaded_records", "failed_records",
-                             "failed_batches", "attempts")]
-    )
+    return LT.current_totals(spark.read.parquet(sink))

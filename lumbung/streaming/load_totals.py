@@ -1,148 +1,46 @@
 """Per-run load totals kept up to date from a stream of load receipts.
 
 The totals of a run depend on the *highest* attempt of each of its batches, so
-a new receipt may replace the outcome of a batch counted earlier. The state is
-kept per run in a ``transformWithStateInPandas`` processor:
-
-* ``seen``: receipt_id -> 1, so a receipt logged twice counts once;
-* ``batches``: batch_index -> the counted outcome of the batch (its highest
-  attempt and receipt id, rows sent and rows failed);
-* ``totals``: the run's running sums.
-
-Map state is stored entry by entry in the state store, so a run with many
-batches never loads one large blob. Each change emits the run's new totals
-row; ``attempts`` grows with every new receipt, so the current totals of a
-run are its emitted row with the most attempts. Rows are emitted in append
-mode to a Parquet sink, which commits each micro-batch exactly once.
+a new receipt may replace the outcome of a batch counted earlier. The stream
+keeps one small state per batch, the same aggregate as the job over a whole
+table, and stores the batches that changed in each micro-batch. A run with very
+many batches is thus spread over all tasks. Its totals are the sum of the latest
+outcome of each batch.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-
-from lumbung.session import ship_package
-
-TOTALS_SCHEMA = (
-    "run_id bigint, sink_type string, total_records bigint, loaded_records bigint, "
-    "failed_records bigint, failed_batches bigint, attempts bigint"
-)
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _failed_rows(status_code, rows_sent: int, failed_ids) -> int:
-    """Rows a receipt failed: a 2xx fails its distinct ids (all rows for 'batch'), anything else all rows."""
-    if status_code is not None and not pd.isna(status_code) and 200 <= int(status_code) <= 299:
-        ids = list(failed_ids) if failed_ids is not None else []
-        if "batch" in ids:
-            return rows_sent
-        return min(len(set(ids)), rows_sent)
-    return rows_sent
-
+from pyspark.sql.streaming import StreamingQuery
 
-def _sink_name(sink_type: str) -> str:
-    return "http" if sink_type == "httpapi" else sink_type
+from lumbung.operators.receipts import BATCH, batch_outcomes, counted_rows, run_totals
 
-
-class LoadTotalsProcessor(StatefulProcessor):
-    """Keeps one run's load totals, replacing a batch's outcome when a higher attempt arrives."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "receipt_id bigint", "one int")
-        self.batches = handle.getMapState(
-            "batches", "batch_index int", "attempt int, receipt_id bigint, total bigint, failed bigint"
-        )
-        self.totals = handle.getValueState(
-            "totals", "sink_type string, total bigint, failed bigint, failed_batches bigint, attempts bigint"
-        )
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        (run_id,) = key
-        if self.totals.exists():
-            sink, total, failed, failed_batches, attempts = self.totals.get()
-        else:
-            sink, total, failed, failed_batches, attempts = None, 0, 0, 0, 0
-        changed = False
-        for frame in rows:
-            for r in frame.drop_duplicates(subset=["receipt_id"]).itertuples(index=False):
-                receipt = (int(r.receipt_id),)
-                if self.seen.containsKey(receipt):
-                    continue
-                self.seen.updateValue(receipt, (1,))
-                changed = True
-                attempts += 1
-                name = _sink_name(r.sink_type)
-                sink = name if sink is None else min(sink, name)
-                new_failed = _failed_rows(r.status_code, int(r.rows_sent), r.failed_ids)
-                batch = (int(r.batch_index),)
-                if self.batches.containsKey(batch):
-                    old_attempt, old_receipt, old_total, old_failed = self.batches.getValue(batch)
-                    if (int(r.attempt), int(r.receipt_id)) < (old_attempt, old_receipt):
-                        continue
-                    total -= old_total
-                    failed -= old_failed
-                    failed_batches -= int(old_failed > 0)
-                self.batches.updateValue(batch, (int(r.attempt), int(r.receipt_id), int(r.rows_sent), new_failed))
-                total += int(r.rows_sent)
-                failed += new_failed
-                failed_batches += int(new_failed > 0)
-        if not changed:
-            return
-        self.totals.update((sink, total, failed, failed_batches, attempts))
-        yield pd.DataFrame(
-            {
-                "run_id": [run_id],
-                "sink_type": [sink],
-                "total_records": [total],
-                "loaded_records": [total - failed],
-                "failed_records": [failed],
-                "failed_batches": [failed_batches],
-                "attempts": [attempts],
-            }
-        )
-
-    def close(self) -> None:
-        pass
+OUTCOME_SCHEMA = "run_id bigint, batch_index int, sink_type string, total bigint, failed bigint, receipts bigint"
 
 
 def start_load_totals(receipts: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Start the per-run totals stream; every change of a run's totals appends one row to ``sink``.
+    """Start the stream; the batches that micro-batch n changed go to ``sink/batch_id=<n>``.
 
-    The processor's state needs the RocksDB state store, which is switched on
-    for the session when another provider is configured.
+    A micro-batch that runs again after a stop replaces its own folder.
     """
-    spark = receipts.sparkSession
-    ship_package(spark)
-    # The processor runs in Python processes that may not see shipped files; send it by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    columns = receipts.select(
-        "run_id", "batch_index", "attempt", "receipt_id", "status_code", "rows_sent", "failed_ids", "sink_type"
-    )
-    totals = columns.groupBy("run_id").transformWithStateInPandas(
-        statefulProcessor=LoadTotalsProcessor(),
-        outputStructType=TOTALS_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-    )
+    # An empty part makes the folder readable before the first receipt arrives.
+    receipts.sparkSession.createDataFrame([], OUTCOME_SCHEMA).write.mode("ignore").parquet(f"{sink}/batch_id=-1")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        counted_rows(changed).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
     return (
-        totals.writeStream.format("parquet")
-        .option("path", sink)
+        batch_outcomes(receipts).writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_totals(emitted: DataFrame) -> DataFrame:
-    """The latest totals row of each run among the emitted changes (the one with most attempts)."""
-    latest = emitted.groupBy("run_id").agg(F.max_by(F.struct(*emitted.columns), "attempts").alias("_t"))
-    return latest.select("_t.*")
+def current_totals(stored: DataFrame) -> DataFrame:
+    """Totals of each run from the stored outcomes: of every batch the latest one counts."""
+    values = [c for c in stored.columns if c not in (*BATCH, "batch_id")]
+    latest = stored.groupBy(*BATCH).agg(F.max_by(F.struct(*values), "batch_id").alias("_o"))
+    return run_totals(latest.select(*BATCH, "_o.*"))

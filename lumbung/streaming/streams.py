@@ -4,9 +4,9 @@ Each ``start_*`` function takes a streaming DataFrame and output folders and
 returns the running ``StreamingQuery``. Progress lives in the checkpoint
 folder, so a restarted query neither loses nor repeats input:
 
-* plain transformations (dictionary lookups, reply checks) write to a Parquet
-  file sink, which commits each micro-batch exactly once;
-* jobs that call the labeller run in ``foreachBatch``: every micro-batch
+* reply checks write to a Parquet file sink, which commits each micro-batch
+  exactly once;
+* jobs that join or label values run in ``foreachBatch``: every micro-batch
   writes its output to ``batch_id=<n>`` under the sink, replacing that folder,
   so a micro-batch replayed after a stop overwrites its own earlier output
   instead of adding to it.
@@ -198,26 +198,19 @@ def start_label_records(
     id_column: str = "source_event_id",
     value_column: str = "raw_value",
 ) -> StreamingQuery:
-    """Streamed records inner-joined to a static (raw_value, labels) dictionary, to a Parquet sink.
+    """Streamed records inner-joined to a (raw_value, labels) dictionary, as Parquet in ``sink/batch_id=<n>``.
 
-    A stream-static join: the dictionary is not state, each micro-batch joins
-    against it. ``categorized_at`` is the micro-batch's processing time.
+    Each micro-batch joins against the dictionary as it is then, with its own
+    hot values spread, and is stamped with its processing time.
     """
-    records = source_records(events, id_column, value_column)
-    joined = records.join(dictionary.withColumnRenamed("raw_value", "_v"), F.col("raw_value") == F.col("_v"))
-    labelled = joined.select(
-        "source_event_id",
-        "raw_value",
-        "labels",
-        F.lit(0.0).alias("confidence_score"),
-        F.lit(model_name).alias("model_name"),
-        F.current_timestamp().alias("categorized_at"),
-    )
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        records = source_records(batch, id_column, value_column)
+        labelled = label_records(records, dictionary, model_name, _stamp())
+        labelled.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
     return (
-        labelled.writeStream.format("parquet")
-        .option("path", sink)
+        events.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
