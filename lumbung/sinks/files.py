@@ -8,10 +8,10 @@ write itself so the data is not scanned a second time.
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions.json_values import iso_timestamp, row_json
@@ -19,8 +19,6 @@ from lumbung.functions.text import label_text
 from lumbung.session import materialize
 from lumbung.sources.tables import quoted, require_columns
 
-log = logging.getLogger(__name__)
-
 RECORD_COLUMNS = ["source_event_id", "raw_value", "labels", "confidence_score", "model_name", "categorized_at"]
 
 
@@ -64,28 +62,49 @@ def records_for_csv(records: DataFrame) -> DataFrame:
     )
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """One CSV line of text columns; a field with a comma, quote, CR or LF is quoted and keeps its line ends."""
+    def field(name: str) -> Column:
+        value = F.coalesce(F.col(name), F.lit(""))
+        return F.when(value.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+
+    return F.concat_ws(",", *map(field, columns))
+
+
+def _holds_lines(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.text(path).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_csv_records(records: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write labelled records as CSV: six fixed columns, CRLF lines, RFC 4180 quoting.
 
-    Each part file is a CSV file of its own with the header as its first
-    line, so any part can be read alone; read the folder with
-    ``header=True``. Returns the number of records written.
+    The header is a row of its own in front of the records, so it lies in the
+    first part file and the parts joined in name order are one CSV file. With
+    ``append`` it is written only when ``path`` is new or empty. Returns the
+    number of records written.
     """
+    spark = records.sparkSession
     seen = Observation("csv")
-    (
-        records_for_csv(records)
-        .observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode(mode)
-        .options(header=True, quote='"', escape='"', lineSep="\r\n", quoteAll=False, emptyValue="")
-        .csv(path)
-    )
+    lines = records_for_csv(records).select(csv_line(RECORD_COLUMNS).alias("value")).observe(seen, F.count(F.lit(1)).alias("rows"))
+    if mode != "append" or not _holds_lines(spark, path):
+        lines = spark.createDataFrame([(",".join(RECORD_COLUMNS),)], "value string").coalesce(1).unionAll(lines)
+    lines.write.mode(mode).option("lineSep", "\r\n").text(path)
     return int(seen.get["rows"])
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV record folder back as text columns."""
     schema = ", ".join(f"{c} string" for c in RECORD_COLUMNS)
-    return spark.read.options(header=True, quote='"', escape='"', multiLine=True).schema(schema).csv(path)
+    rows = spark.read.options(header=False, quote='"', escape='"', multiLine=True, lineSep="\n").schema(schema).csv(path)
+    # Lines are cut at LF, so that line ends inside a field stay as they are; the CR is left at the last field.
+    rows = rows.withColumn("categorized_at", F.rtrim("categorized_at", F.lit("\r")))
+    # The confidence of a record is a number, so only the header row holds its name there.
+    return rows.where(~F.col("confidence_score").eqNullSafe("confidence_score"))
 
 
 def write_dead_letters(dead: DataFrame, path: str) -> int:
@@ -110,7 +129,7 @@ def write_dry_run(
 
     Rows go to ``path/rows`` as JSON Lines; the summary, with the number of
     rows saved, goes to ``path/summary.json``. The summary and a preview of
-    ``preview_rows`` rows are logged at INFO level.
+    ``preview_rows`` rows are printed.
     """
     saved = write_jsonl(rows, f"{path}/rows", "overwrite")
     full = {**summary, "saved_rows": saved}
@@ -118,10 +137,9 @@ def write_dry_run(
     spark.createDataFrame([(json.dumps(full, ensure_ascii=False, default=str),)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{path}/summary.json")
-    log.info("dry run summary: %s", json.dumps(full, ensure_ascii=False, default=str))
-    if log.isEnabledFor(logging.INFO):
-        for line in read_jsonl_lines(spark, f"{path}/rows").limit(preview_rows).collect():
-            log.info("dry run row: %s", line["line"])
+    print(f"dry run summary: {json.dumps(full, ensure_ascii=False, default=str)}")
+    for line in read_jsonl_lines(spark, f"{path}/rows").limit(preview_rows).collect():
+        print(f"dry run row: {line['line']}")
     return full
 
 

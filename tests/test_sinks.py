@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import decimal
+import io
 import json
 import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
 from lumbung.sinks.files import (
+    RECORD_COLUMNS,
     read_csv_records,
     read_jsonl_lines,
     write_csv_records,
@@ -63,6 +67,7 @@ def test_csv_round_trip_of_labelled_records(spark):
     rows = [
         ("1", "Jasa Survei, Pemetaan", ["SURVEI", "PEMETAAN"], 0.0, "stand-in", stamp),
         ("2", 'kata "kutip"\nbaris', ["KUTIP"], 0.0, "stand-in", stamp),
+        ("3", "satu\r\ndua\rtiga", ["TIGA"], 0.0, "stand-in", stamp),
     ]
     df = spark.createDataFrame(
         rows,
@@ -70,11 +75,17 @@ def test_csv_round_trip_of_labelled_records(spark):
         "model_name string, categorized_at timestamp",
     )
     path = fresh("csv")
-    assert write_csv_records(df, path) == 2
+    assert write_csv_records(df.where("source_event_id = '1'"), path) == 1
+    assert write_csv_records(df.where("source_event_id = '2'"), path, "append") == 1
+    assert write_csv_records(df.where("source_event_id = '3'"), path, "append") == 1
+    text = "".join(part.read_bytes().decode() for part in sorted(Path(path).glob("part-*")))
+    assert list(csv.reader(io.StringIO(text, newline="")))[0] == RECORD_COLUMNS and text.count("source_event_id") == 1
+    assert sorted(line[1] for line in csv.reader(io.StringIO(text, newline=""))) == sorted(["raw_value", *(r[1] for r in rows)])
     got = sorted(tuple(r) for r in read_csv_records(spark, path).collect())
     assert got == [
         ("1", "Jasa Survei, Pemetaan", '["SURVEI", "PEMETAAN"]', "0.0", "stand-in", "2024-01-02T03:04:05"),
         ("2", 'kata "kutip"\nbaris', '["KUTIP"]', "0.0", "stand-in", "2024-01-02T03:04:05"),
+        ("3", "satu\r\ndua\rtiga", '["TIGA"]', "0.0", "stand-in", "2024-01-02T03:04:05"),
     ]
 
 
