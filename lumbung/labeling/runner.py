@@ -5,10 +5,12 @@ on its own: each distinct key of each target column is sent to the model
 once, in sorted batches, and the labels are later joined back to the rows.
 
 Model calls run in ``mapInPandas`` tasks, spread over ``concurrency``
-partitions. Every round of calls is materialized to the shared checkpoint
-folder before anything reads it, so a paid call is never repeated by a second
-action or a lost executor. Later rounds only carry the batches that still
-need an answer:
+partitions. Every round of calls is written to the shared checkpoint folder
+before anything reads it, so a second action never repeats a paid call. A task
+that is lost midway asks for its own batches again. With a reply log, replies
+are also kept beyond the run: a run that stopped starts again with them and asks
+only for the batches without an accepted reply. Later rounds only carry the
+batches that still need an answer:
 
 * fail-fast: up to ``max_retries + 1`` tries per batch, a try being one
   completion plus one repair re-ask after an over-long label; the run raises
@@ -19,11 +21,12 @@ need an answer:
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.labeling.requests import build_requests, repair_note
@@ -66,6 +69,13 @@ class Labelling:
     def errors(self) -> DataFrame:
         return self.statuses.where(F.col("status") == "error")
 
+    @property
+    def mappings(self) -> DataFrame:
+        """Every mapping of an accepted reply with its time, ready to upsert into a stored dictionary."""
+        accepted = self.replies.where(F.col("error_code") == OK)
+        columns = ["column_name", "batch_index", "replied_at", F.lit(0).cast("bigint").alias("reply_id")]
+        return accepted.select(*columns, F.explode("mappings").alias("_m")).select("*", "_m.*").drop("_m")
+
 
 def _call_batches(labeller, max_words: int):
     note = repair_note(max_words)
@@ -106,6 +116,24 @@ def _call_batches(labeller, max_words: int):
     return run
 
 
+def _stored_replies(spark: SparkSession, log: str) -> DataFrame:
+    """All replies kept in the log; an empty first part makes a new log readable."""
+    spark.createDataFrame([], REPLY_SCHEMA).write.mode("ignore").parquet(f"{log}/part=new")
+    return spark.read.parquet(log).drop("part")
+
+
+def _ask_and_log(pending: DataFrame, log: str, calls_per_save: int, ask) -> DataFrame:
+    """Ask for the pending batches in portions and keep each portion's replies in the log as it ends."""
+    spark = pending.sparkSession
+    portions = -(-pending.count() // calls_per_save)
+    paths = []
+    for n in range(portions):
+        mine = F.pmod(F.xxhash64("column_name", "batch_index"), F.lit(portions)) == n
+        paths.append(f"{log}/part={uuid.uuid4().hex}")
+        ask(pending.where(mine)).write.parquet(paths[-1])
+    return spark.read.parquet(*paths)
+
+
 def label_keys(
     keys: DataFrame,
     labeller,
@@ -119,6 +147,8 @@ def label_keys(
     run_id: int = 0,
     raise_on_failure: bool = True,
     exact_values: bool = False,
+    reply_log: str | None = None,
+    calls_per_save: int = 10_000,
 ) -> Labelling:
     """Label distinct ``(column_name, raw_value)`` keys and build the value dictionary.
 
@@ -127,6 +157,10 @@ def label_keys(
     the highest batch. Under ``fail_fast`` a failing batch raises
     ``LabellingFailed`` (after all tries) unless ``raise_on_failure`` is off.
     With ``exact_values`` padding belongs to a value, and replies must repeat it.
+
+    ``reply_log`` names a shared folder that keeps the replies, saved after every
+    ``calls_per_save`` calls or so. A batch of the same column and values that has an
+    accepted reply there is not sent to the model again.
     """
     check_batch_size(batch_size)
     if policy not in (FAIL_FAST, BEST_EFFORT):
@@ -136,8 +170,7 @@ def label_keys(
     parallel = concurrency or int(spark.conf.get("spark.sql.shuffle.partitions"))
     max_tries = max_retries + 1 if policy == FAIL_FAST else 1
 
-    # The ranks behind the batch numbers are already checkpointed; the batches are a
-    # deterministic projection of them, so they are not written a second time.
+    # Batch numbers follow from the keys alone, so only the requests are written.
     batches = assign_batches(keys.select("column_name", "raw_value"), batch_size)
     requests = build_requests(batch_requests(batches, hints), language, max_words)
     requests = materialize(requests)
@@ -147,15 +180,25 @@ def label_keys(
     )
     call = _call_batches(labeller, max_words)
     rounds: list[DataFrame] = []
+
+    def ask(batches: DataFrame) -> DataFrame:
+        return batches.repartition(parallel).mapInPandas(call, REPLY_SCHEMA)
+
+    def judge(called: DataFrame) -> DataFrame:
+        judged = judge_replies(called.withColumn("run_id", F.lit(run_id).cast("bigint")), max_words, exact_values)
+        failed_call = F.when(F.col("call_error").isNotNull(), F.lit("call_error"))
+        return judged.withColumn("error_code", F.coalesce(failed_call, F.col("error_code")))
+
+    if reply_log:
+        accepted = judge(_stored_replies(spark, reply_log)).where(F.col("error_code") == OK).drop("batch_index")
+        same = requests.select("column_name", "batch_index", F.col("raw_values").alias("requested_values"))
+        answered = accepted.dropDuplicates(["column_name", "requested_values"]).join(same, ["column_name", "requested_values"])
+        rounds.append(materialize(answered))
+        pending = pending.join(rounds[0].select("column_name", "batch_index"), ["column_name", "batch_index"], "left_anti")
     for _ in range(2 * max_tries):
         if pending.isEmpty():
             break
-        called = pending.repartition(parallel).mapInPandas(call, REPLY_SCHEMA)
-        judged = judge_replies(called.withColumn("run_id", F.lit(run_id).cast("bigint")), max_words, exact_values)
-        judged = judged.withColumn(
-            "error_code", F.when(F.col("call_error").isNotNull(), F.lit("call_error")).otherwise(F.col("error_code"))
-        )
-        judged = materialize(judged)
+        judged = materialize(judge(_ask_and_log(pending, reply_log, calls_per_save, ask) if reply_log else ask(pending)))
         rounds.append(judged)
         failed = judged.where(F.col("error_code") != OK)
         repair = (F.col("error_code") == LABEL_TOO_LONG) & ~F.col("is_repair")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import label_text, strip_ws
 from lumbung.operators.joins import lookup_join
 from lumbung.operators.ranking import global_rank
+from lumbung.session import materialize
 from lumbung.operators.values import check_batch_size
 
 PAIR = ["column_name", "raw_value"]
@@ -97,6 +98,7 @@ def label_new_values(keys: DataFrame, entries: DataFrame, column_name: str, batc
     check_batch_size(batch_size)
     known = entries.where(F.col("column_name") == column_name).select("raw_value").distinct()
     new = keys.select("raw_value").distinct().join(known, "raw_value", "left_anti")
+    new = materialize(new)
     ranked = global_rank(new, ["raw_value"], rank_col="_r")
     r = F.col("_r") - 1
     return ranked.select(

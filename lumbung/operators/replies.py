@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions.text import strip_ws, word_count
+from lumbung.operators.joins import find_hot_keys, lookup_join
+from lumbung.session import materialize
 
 OK = "ok"
 LABEL_TOO_LONG = "label_too_long"
@@ -275,8 +277,11 @@ def retry_batches(replies: DataFrame, max_retries: int = 3, max_words: int = 5)
         F.col("_s.completions").cast("int").alias("completions_used"),
         F.col("_s.tries").cast("int").alias("tries_used"),
     )
-    run = Window.partitionBy("run_id")
-    return result.withColumn("run_aborted", F.max((F.col("status") == "failed").cast("int")).over(run) == 1)
+    # One small row per batch, written once. A run may hold most batches, so the way back to it is salted.
+    result = materialize(result)
+    aborted = result.where("status = 'failed'").select(F.col("run_id").alias("_run"), F.lit(True).alias("_aborted")).distinct()
+    marked = lookup_join(result, "run_id", aborted, "_run", hot=find_hot_keys(result, "run_id"))
+    return marked.withColumn("run_aborted", F.coalesce("_aborted", F.lit(False))).drop("_aborted")
 
 
 def collect_batch_errors(replies: DataFrame, max_words: int = 5) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions.text import strip_ws, text_key
+from lumbung.labeling.model import StandInLabeller
+from lumbung.labeling.runner import BEST_EFFORT, label_keys
 from lumbung.operators import dictionary as D
 from lumbung.operators import receipts as RC
 from lumbung.operators import replies as R
 from lumbung.operators.joins import dead_letters, find_hot_keys, lookup_join
 from lumbung.plans.enrich import SUFFIX
 from lumbung.functions.text import label_text
+from lumbung.session import scratch_path
 from lumbung.sources.tables import read_table, source_records
 
 
@@ -95,15 +98,27 @@ def coverage_of_labels(spark, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def new_values_to_label(spark, root: str, batch_size: int = 100) -> DataFrame:
-    """Staged keys the stored dictionary lacks, cut into model batches."""
+def new_values_to_label(spark, root: str, batch_size: int = 100, labeller=None) -> DataFrame:
+    """Staged keys the stored dictionary lacks, in model batches; their labels go into a new copy of the dictionary."""
     events = read_table(spark, root, "event_staging")
-    return D.label_new_values(_key_counts(events, "raw_value"), _entries(spark, root), "raw_value", batch_size)
+    new = D.label_new_values(_key_counts(events, "raw_value"), _entries(spark, root), "raw_value", batch_size)
+    keys = new.select(F.lit("raw_value").alias("column_name"), "raw_value")
+    labelling = label_keys(keys, labeller or StandInLabeller(), batch_size=batch_size, policy=BEST_EFFORT)
+    merged = D.upsert_dictionary(_entries(spark, root), labelling.mappings)
+    _written(merged, "dictionary")
+    return new
 
 
 def upserted_dictionary(spark, root: str) -> DataFrame:
-    """The stored dictionary with the mappings of accepted stored replies upserted, latest first."""
-    return D.upsert_dictionary(_entries(spark, root), R.accepted_mappings(_replies(spark, root)))
+    """The stored dictionary with the mappings of accepted stored replies upserted, latest first, written as a table."""
+    return _written(D.upsert_dictionary(_entries(spark, root), R.accepted_mappings(_replies(spark, root))), "dictionary")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    print(f"{name} written to {path}")
+    return df.sparkSession.read.parquet(path)
 
 
 # Replies ------------------------------------------------------------------------------------

@@ -103,3 +103,29 @@ def test_chat_completion_labeller_through_a_run(spark):
     rows = enrich_rows(df, ["name"], "id", labeller=labeller).rows
     got = {r["id"]: r["name_categorized"] for r in rows.collect()}
     assert got == {1: '["Jasa"]', 2: '["Pengadaan"]', 3: "[]", 4: '["Jasa"]'}
+
+
+class StopsAfter(StandInLabeller):
+    """Writes down each batch it is asked for, and fails the ones after the first few."""
+
+    def __init__(self, log, answers):
+        super().__init__()
+        self.log, self.answers = log, answers
+
+    def complete(self, request):
+        with open(self.log, "a") as out:
+            out.write(request["raw_values"][0] + "\n")
+        if len(open(self.log).readlines()) > self.answers:
+            raise RuntimeError("stopped")
+        return super().complete(request)
+
+
+def test_a_stopped_run_goes_on_with_its_stored_replies(spark, tmp_path):
+    keys = spark.createDataFrame([("c", f"v{i}") for i in range(6)], "column_name string, raw_value string")
+    options = {"batch_size": 1, "max_retries": 0, "concurrency": 1, "reply_log": str(tmp_path / "replies"), "calls_per_save": 2}
+    with pytest.raises(LabellingFailed):
+        label_keys(keys, StopsAfter(tmp_path / "first", 4), **options)
+    labelling = label_keys(keys, StopsAfter(tmp_path / "second", 9), **options)
+    assert len((tmp_path / "second").read_text().splitlines()) == 2
+    assert {r.raw_value: r.labels for r in labelling.dictionary.collect()} == {f"v{i}": [f"V{i}"] for i in range(6)}
+    assert labelling.statuses.count() == 6 and labelling.errors.count() == 0
