@@ -91,6 +91,7 @@ def global_rank(
     before = Window.partitionBy(*group).orderBy("_rank_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_rank_range", F.coalesce(F.sum("_rank_rows").over(before), F.lit(0)).alias("_rank_before"))
     # One row per range and group: bounded by the shuffle partitions and the groups, so broadcasting it is safe.
-    placed = keyed.withColumn("_rank_place", place).join(F.broadcast(offsets), [*group, "_rank_range"])
+    # Every row has its offset; as a left join, Spark adds no null check that would search the range twice.
+    placed = keyed.withColumn("_rank_place", place).join(F.broadcast(offsets), [*group, "_rank_range"], "left")
     ranked = placed.withColumn(rank_col, F.col("_rank_before") + F.col("_rank_place"))
     return ranked.select(*df.columns, rank_col)
