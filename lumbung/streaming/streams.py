@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import BEST_EFFORT, FAIL_FAST, label_keys
-from lumbung.operators.joins import label_records
+from lumbung.operators.joins import label_records, value_counts
 from lumbung.operators.replies import judge_replies
 from lumbung.operators.values import distinct_keys
 from lumbung.plans.enrich import append_label_text
@@ -144,10 +144,10 @@ def start_record_etl(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         held = batch.sparkSession.read.parquet(waiting).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
         records = materialize(source_records(batch, id_column, value_column).unionByName(held))
-        keys = records.select(F.lit("raw_value").alias("column_name"), "raw_value").distinct()
-        entries = labels.label(keys, batch_id).select("raw_value", "labels")
+        counts = value_counts(records)
+        entries = labels.label(counts, batch_id).select("raw_value", "labels")
         records.join(entries, "raw_value", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch_id={batch_id}")
-        labelled = label_records(records, entries, name, _stamp())
+        labelled = label_records(records, entries, name, _stamp(), counts)
         labelled.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return (
