@@ -22,8 +22,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+NAME = re.compile(r".*=(?=[A-Za-z0-9+/_-])")
+NEXT_LINE = re.compile(r"""[\x20\t"']*(?:[\r\n]|\\[rn])(?:[\s"'>#*|]|\\[rn])*""")
+LAST_LINE = re.compile(NEXT_LINE.pattern + r"""([A-Za-z0-9+/]{1,15}(?:=+(?![A-Za-z0-9+/_=-])|(?=(?:[\s"'>#*|]|\\[rn])+-----END)))""")
 CONTEXT = re.compile(r"key|token|secret|passw|credential|auth|bearer|private|signature|cookie|session", re.IGNORECASE | re.ASCII)
-CONTEXT_CHARS, AROUND_CHARS, NOVELTY = 40, 1000, 0.85
+SHORTEST, CONTEXT_CHARS, AROUND_CHARS, NOVELTY = 16, 40, 1000, 0.85
 
 # Words and identifiers that often stand beside keys without being secret.
 IDENTIFIERS = (
@@ -48,6 +51,11 @@ def novelty(candidate: str, around: str) -> float:
     return (len(codec.compress(data)) - len(codec.compress(b""))) / len(data)
 
 
+def _next_line(text: str, end: int, start: int) -> bool:
+    """Whether only a line break, written or escaped, with quotes and indentation lies between two strings."""
+    return 0 <= end <= start <= end + CONTEXT_CHARS and NEXT_LINE.fullmatch(text, end, start) is not None
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) in code points, ordered by start, then kind in the order of ``KINDS``.
 
@@ -55,21 +63,37 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     of six characters or more, access keys of twenty, hexadecimal runs of 24.
     ``novel`` strings mix letters and digits, follow a sensitive word within 40
     characters and keep 85 % of their size when compressed; such a span may lie
-    in a known form, which it confirms. The string itself is left out of the text
+    in a known form, which it confirms. In ``name=value`` the name is context and
+    the value is also measured by itself, from 16 characters on. Lines that follow each
+    other share the context of the first, so a wrapped key is found to its end,
+    with a short last line. The string itself is left out of the text
     it is compared with, so a secret that is repeated nearby is no longer novel.
     """
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
+    sensitive_end = -1
     for m in CANDIDATE.finditer(text):
-        start, end, body = m.start(), m.end(), m[0]
-        if not (re.search("[0-9]", body) and re.search("[A-Za-z]", body)):
-            continue
-        if not CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start):
+        start, end = m.start(), m.end()
+        if text[max(0, start - 1) : start + 1] in ("\\n", "\\r", "\\t"):
+            start += 1
+        name = NAME.match(text, start, end)
+        value = name.end() if name else start
+        before = CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start) or _next_line(text, sensitive_end, start)
+        named = CONTEXT.search(text, start, value)
+        if not (before or named):
             continue
-        around = text[max(0, start - AROUND_CHARS) : start] + " " + text[end : end + AROUND_CHARS]
-        if novelty(body, around) >= NOVELTY:
-            found.append((start, end, "novel"))
+        sensitive_end = end
+        for at in dict.fromkeys([value] * bool(named) + [start] * bool(before) + [value]):
+            body = text[at:end]
+            if len(body) < SHORTEST or not (re.search("[0-9]", body) and re.search("[A-Za-z]", body)):
+                continue
+            around = text[max(0, at - AROUND_CHARS) : at] + " " + text[end : end + AROUND_CHARS]
+            if novelty(body, around) >= NOVELTY:
+                found.append((at, end, "novel"))
+                if last := LAST_LINE.match(text, end):
+                    found.append((*last.span(1), "novel"))
+                break
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import string
 import zlib
 
 import pytest
@@ -185,6 +186,24 @@ def test_secret_forms_and_novel_strings(docs, nothing):
     assert scan_secrets(docs).columns == [*docs.columns, "secrets"] and scan_secrets(nothing).count() == 0
 
 
+def novel(text: str) -> list[str]:
+    return [text[s:e] for s, e, kind in find_secrets(text) if kind == "novel"]
+
+
+def random_key(seed: int, n: int, alphabet: str = string.ascii_letters + string.digits + "+/") -> str:
+    """A key made up for the tests."""
+    return "".join(random.Random(seed).choices(alphabet, k=n))
+
+
+def test_names_and_first_lines_are_the_context_of_keys():
+    key = random_key(1, 40)
+    assert novel(f"AWS_SECRET_ACCESS_KEY={key}") == novel(f"PRIVATE_KEY={key} end") == [key]
+    assert novel(f"colour={key}") == [] and novel("PRIVATE_KEY_FILE=document1") == []
+    lines = [*(random_key(k, 64) for k in range(12)), "k3Zq9w=="]
+    for end in ("\n", "\r\n", "\\n"):
+        assert novel(end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", "thanks"])) == lines
+
+
 def test_toxicity_on_held_out_texts(spark, docs, nothing):
     rng = random.Random(2)
     plain, bad = words(rng, 200), ["vile1", "vile2", "vile3"]
