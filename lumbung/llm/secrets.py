@@ -4,13 +4,17 @@ Known forms are assignments to names such as ``password``, cloud access keys and
 long hexadecimal runs. Beyond these, a string in a sensitive context is measured
 by its marginal compressed size: zstandard is primed with a dictionary of common
 identifiers and the text around the string. Names, paths and repeated words cost
-a few bytes then, while random key material cannot be compressed at all.
+a few bytes then, while key material needs as many as any random string of the
+same alphabet and length.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +32,12 @@ LAST_LINE = re.compile(NEXT_LINE.pattern + r"""([A-Za-z0-9+/]{1,15}(?:=+(?![A-Za
 CONTEXT = re.compile(r"key|token|secret|passw|credential|auth|bearer|private|signature|cookie|session", re.IGNORECASE | re.ASCII)
 SHORTEST, CONTEXT_CHARS, AROUND_CHARS, NOVELTY = 16, 40, 1000, 0.85
 
+# Symbols of random keys, the smallest set first: hexadecimal, base32, one case with digits, base62 and base64.
+ALPHABETS = (
+    digits + "abcdef", digits + "ABCDEF", ascii_uppercase + "234567", digits + ascii_lowercase, digits + ascii_uppercase,
+    digits + ascii_letters, digits + ascii_letters + "+/", digits + ascii_letters + "-_", digits + ascii_letters + "+/-_=",
+)
+
 # Words and identifiers that often stand beside keys without being secret.
 IDENTIFIERS = (
     "access account address api application authorization base64 bearer bucket build cache certificate client "
@@ -43,12 +53,28 @@ IDENTIFIERS = (
 ).encode()
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Bytes that the candidate adds to what is known, per byte of it: near 0 for known strings, 1 for random ones."""
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + b" " + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _added_bytes(data: bytes, around: bytes) -> int:
+    known = zstandard.ZstdCompressionDict(IDENTIFIERS + b" " + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     codec = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
-    data = candidate.encode()
-    return (len(codec.compress(data)) - len(codec.compress(b""))) / len(data)
+    return len(codec.compress(data)) - len(codec.compress(b""))
+
+
+@lru_cache(maxsize=4096)
+def _random_bytes(alphabet: str, length: int) -> float:
+    """Bytes that random strings of this alphabet and length add, on average."""
+    draw = random.Random(length)
+    return sum(_added_bytes("".join(draw.choices(alphabet, k=length)).encode(), b"") for _ in range(5)) / 5
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Bytes that the candidate adds to what is known: near 0 for known strings, 1 for as many as a random string adds.
+
+    The random string has the length of the candidate and the smallest usual
+    alphabet that holds it, since long keys of few symbols pack well too.
+    """
+    used = set(candidate.rstrip("="))
+    alphabet = next((a for a in ALPHABETS if used <= set(a)), ALPHABETS[-1])
+    return _added_bytes(candidate.encode(), around.encode("utf-8", "replace")) / _random_bytes(alphabet, len(candidate))
 
 
 def _next_line(text: str, end: int, start: int) -> bool:
@@ -62,7 +88,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     Known forms are leftmost matches, without overlap within a kind: assignments
     of six characters or more, access keys of twenty, hexadecimal runs of 24.
     ``novel`` strings mix letters and digits, follow a sensitive word within 40
-    characters and keep 85 % of their size when compressed; such a span may lie
+    characters and compress to 85 % or more of what random ones need; such a span may lie
     in a known form, which it confirms. In ``name=value`` the name is context and
     the value is also measured by itself, from 16 characters on. Lines that follow each
     other share the context of the first, so a wrapped key is found to its end,

@@ -204,6 +204,14 @@ def test_names_and_first_lines_are_the_context_of_keys():
         assert novel(end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", "thanks"])) == lines
 
 
+def test_long_keys_of_few_symbols_are_novel():
+    base64, upper_hex, base32 = random_key(1, 800), random_key(2, 64, "0123456789ABCDEF"), random_key(3, 128, string.ascii_uppercase + "234567")
+    for key in (base64, upper_hex, base32):
+        assert novel(f"the key is {key} here") == [key]
+    path = "/usr/share/applications/" + "-".join(f"{w}{k}" for k, w in enumerate(["settings", "window", "printer", "keyboard", "language"] * 3))
+    assert novel(f"the key is in {path} here") == []
+
+
 def test_toxicity_on_held_out_texts(spark, docs, nothing):
     rng = random.Random(2)
     plain, bad = words(rng, 200), ["vile1", "vile2", "vile3"]
