@@ -77,6 +77,14 @@ def novelty(candidate: str, around: str) -> float:
     return _added_bytes(candidate.encode(), around.encode("utf-8", "replace")) / _random_bytes(alphabet, len(candidate))
 
 
+def _around(text: str, start: int, end: int) -> str:
+    """The text beside a string, with every copy of the string blanked, also one that reaches over the edge."""
+    body, reach = text[start:end], AROUND_CHARS + end - start
+    before, after = text[max(0, start - reach) : start], text[end : end + reach]
+    blank = " " * len(body)
+    return before.replace(body, blank)[-AROUND_CHARS:] + " " + after.replace(body, blank)[:AROUND_CHARS]
+
+
 def _next_line(text: str, end: int, start: int) -> bool:
     """Whether only a line break, written or escaped, with quotes and indentation lies between two strings."""
     return 0 <= end <= start <= end + CONTEXT_CHARS and NEXT_LINE.fullmatch(text, end, start) is not None
@@ -90,10 +98,10 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     ``novel`` strings mix letters and digits, follow a sensitive word within 40
     characters and compress to 85 % or more of what random ones need; such a span may lie
     in a known form, which it confirms. In ``name=value`` the name is context and
-    the value is also measured by itself, from 16 characters on. Lines that follow each
-    other share the context of the first, so a wrapped key is found to its end,
-    with a short last line. The string itself is left out of the text
-    it is compared with, so a secret that is repeated nearby is no longer novel.
+    the value is also measured by itself, from 16 characters on. Lines that follow
+    each other share the context of the first, so a wrapped key is found to its
+    end, with a short last line. All copies of the string are left out of the text it
+    is compared with, so a secret that is repeated nearby is found each time.
     """
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
@@ -114,8 +122,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             body = text[at:end]
             if len(body) < SHORTEST or not (re.search("[0-9]", body) and re.search("[A-Za-z]", body)):
                 continue
-            around = text[max(0, at - AROUND_CHARS) : at] + " " + text[end : end + AROUND_CHARS]
-            if novelty(body, around) >= NOVELTY:
+            if novelty(body, _around(text, at, end)) >= NOVELTY:
                 found.append((at, end, "novel"))
                 if last := LAST_LINE.match(text, end):
                     found.append((*last.span(1), "novel"))

@@ -212,6 +212,12 @@ def test_long_keys_of_few_symbols_are_novel():
     assert novel(f"the key is in {path} here") == []
 
 
+def test_every_copy_of_a_repeated_key_is_novel():
+    key = random_key(4, 32)
+    assert novel(f"the token {key} and again the token {key} end") == [key] * 2
+    assert novel(f"token {key}{' word' * 197} token {key}") == [key] * 2
+
+
 def test_toxicity_on_held_out_texts(spark, docs, nothing):
     rng = random.Random(2)
     plain, bad = words(rng, 200), ["vile1", "vile2", "vile3"]
