@@ -4,7 +4,9 @@ Windows as long as an item are fingerprinted with a 64-bit SimHash of their
 5-word shingles. A multi-index of fingerprint blocks finds every item of that
 length within ``RADIUS`` bits: with ``RADIUS + 1`` blocks, two fingerprints
 that differ in at most ``RADIUS`` bits agree on one whole block. Each candidate
-is then verified by its exact weighted (multiset) shingle similarity.
+is then verified by its exact weighted (multiset) shingle similarity. Windows
+just at 80 % similarity lie further apart than ``RADIUS`` in up to 4 of 10,000
+cases and are missed; exact copies never are.
 
 A window can only reach the threshold if it shares enough shingles with an
 item, so only windows aligned on a shared shingle are fingerprinted. That
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from lumbung.session import materialize
 
 WIDTH = 5
-RADIUS = 15
+RADIUS = 20
 BROADCAST_ROWS = 2_000_000
 
 

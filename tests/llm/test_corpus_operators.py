@@ -165,6 +165,15 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs, nothing):
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(corpus())
 
 
+def test_items_with_changed_ends_are_found_at_the_least_similarity(spark):
+    rng = random.Random(12)
+    items = [words(rng, 40) for _ in range(400)]
+    texts = [(k, " ".join([*item[:36], "w", "x", "y", "z"])) for k, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(k, k, 0.8) for k in range(400)}
+
+
 def test_host_rules_then_mined_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     rows = [(k, f"http://a{k % 3}.bad.net/ads/{k}") for k in range(20)] + [(100 + k, f"https://b.example.net/en/{k}") for k in range(20)]
