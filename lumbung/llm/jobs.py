@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.decontamination import benchmark_leaks
+from lumbung.llm.filter_audit import audit_filters, file_stream
 from lumbung.llm.language_model import score_texts
 from lumbung.llm.mixing import mix_sources
 from lumbung.llm.neighbours import nearest
@@ -13,9 +14,10 @@ from lumbung.llm.ngram_join import similar_components
 from lumbung.llm.repeats import strip_repeats
 from lumbung.llm.secrets import scan_secrets
 from lumbung.llm.sharding import shard_of, shuffle_into_shards
+from lumbung.llm.simhash import simhash_components
 from lumbung.llm.toxicity import grade_toxicity
 from lumbung.llm.url_rules import judge_urls
-from lumbung.session import ship_package
+from lumbung.session import scratch_path, ship_package
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +91,14 @@ def stripped_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under the trained model and under plain word frequencies."""
     return score_texts(table(spark, folder, "documents"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order and step."""
+    labels = table(spark, folder, "labels")
+    return audit_filters(file_stream(spark, f"{folder}/documents.parquet"), labels, scratch_path(spark, "filter-audit"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by SimHash fingerprints that differ in at most two bits."""
+    return simhash_components(table(spark, folder, "documents"))
