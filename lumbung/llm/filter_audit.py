@@ -10,24 +10,19 @@ filters; all orders of the filters are worked out from those.
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
 from itertools import permutations
 from math import factorial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lumbung.streaming.streams import table_stream
 
 WORD = r"[^\x20\x09-\x0D]+"
 NO_ID = (1 << 63) - 1
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STORE = "spark.sql.streaming.stateStore.providerClass"
-CHANGES = "part string, failed int, good boolean, toxic boolean, docs long"
+FIRSTS = "array<struct<part: string, good: boolean, toxic: boolean, docs: bigint>>"
+CHANGES = "array<struct<part: string, good: boolean, toxic: boolean, failed: int, docs: bigint>>"
+STATE = f"digest binary, first_id long, firsts {FIRSTS}, changes {CHANGES}"
 
 
 def text_checks(text: Column) -> dict[str, Column]:
@@ -46,55 +41,56 @@ def text_checks(text: Column) -> dict[str, Column]:
     }
 
 
-def _combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of equal texts in a task become one per part: rows with their smallest id (``first``) and others (``later``)."""
-    same = ["digest", "failed", "part", "good", "toxic"]
-    for rows in frames:
-        least = rows.groupby("digest")["doc_id"].transform("min")
-        first = rows["doc_id"] == least
-        counted = rows.assign(doc_id=least, first=first.astype("int64"), later=(~first).astype("int64"))
-        yield counted.groupby([*same, "doc_id"], as_index=False)[["first", "later"]].sum()
-
-
-def _update_text(copy_bit: int):
-    """Fold new rows of one text into its state (smallest id and the rows that have it) and tell what changes."""
-
-    def run(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        _, failed = key
-        least, held = state.get if state.exists else (NO_ID, "[]")
-        holders = Counter({tuple(who): n for *who, n in json.loads(held)})
-        changes: Counter = Counter()
-
-        def move(rows: Counter, verdict: int, sign: int) -> None:
-            for who, n in rows.items():
-                changes[(*who, verdict)] += sign * n
-
-        for frame in frames:
-            columns = (frame[c].tolist() for c in ("doc_id", "part", "good", "toxic", "first", "later"))
-            for doc, part, good, toxic, first, later in zip(*columns, strict=True):
-                who = (part, good, toxic)
-                move(Counter({who: later}), failed | copy_bit, 1)
-                if doc < least:  # the rows that came first until now are copies after all
-                    move(holders, failed, -1)
-                    move(holders, failed | copy_bit, 1)
-                    least, holders = doc, Counter()
-                if doc == least:
-                    holders[who] += first
-                    move(Counter({who: first}), failed, 1)
-                else:
-                    move(Counter({who: first}), failed | copy_bit, 1)
-        state.update((least, json.dumps([[*who, n] for who, n in holders.items()])))
-        told = [(part, verdict, good, toxic, n) for (part, good, toxic, verdict), n in changes.items() if n]
-        yield pd.DataFrame(told, columns=["part", "failed", "good", "toxic", "docs"])
-
-    return run
+def _texts_of_batch(rows: DataFrame) -> DataFrame:
+    """One row per distinct text: digest, failed, its smallest id (``least``) and what each kind of document adds (``kinds``).
+
+    ``least_rows`` of a kind are its rows with the kind's smallest id ``doc_id``. The first count
+    has the id in its key, so a text that very many documents share is counted in many tasks.
+    """
+    kind = ["part", "good", "toxic"]
+    each = rows.groupBy("digest", "failed", *kind, "doc_id").agg(F.count("*").alias("n"))
+    kinds = each.groupBy("digest", "failed", *kind).agg(F.min(F.struct("doc_id", "n")).alias("_least"), F.sum("n").alias("docs"))
+    entry = F.struct(*kind, F.col("_least.doc_id").alias("doc_id"), F.col("_least.n").alias("least_rows"), "docs")
+    return kinds.groupBy("digest", "failed").agg(F.min("_least.doc_id").alias("least"), F.collect_list(entry).alias("kinds"))
+
+
+def _update_texts(texts: DataFrame, state: DataFrame, copy_bit: int) -> DataFrame:
+    """New state of the texts of a micro-batch, and the counts that change with it.
+
+    State: digest, the smallest id so far (``first_id``) and the documents that have it
+    (``firsts``). When a smaller id comes, those documents turn out to be copies:
+    their counts are taken back and added again with ``copy_bit``.
+    """
+    before = state.groupBy(F.col("digest").alias("_digest")).agg(F.max_by(F.struct("first_id", "firsts"), "batch").alias("_old"))
+    old_id, old = F.col("_old.first_id"), F.coalesce("_old.firsts", F.array().cast(FIRSTS))
+    first_id = F.least("least", old_id)
+
+    def counted(row: Column, n: Column, copied: bool) -> Column:
+        verdict = F.col("failed").bitwiseOR(copy_bit if copied else 0)
+        return F.struct(row["part"].alias("part"), row["good"].alias("good"), row["toxic"].alias("toxic"), verdict.alias("failed"), n.alias("docs"))
+
+    def firsts_in(kind: Column) -> Column:
+        return F.when(kind["doc_id"] == F.col("first_id"), kind["least_rows"]).otherwise(0)
+
+    joined = texts.join(before, F.col("digest") == F.col("_digest"), "left").withColumn("first_id", first_id)
+    new = F.transform("kinds", lambda k: F.struct(k["part"].alias("part"), k["good"].alias("good"), k["toxic"].alias("toxic"), firsts_in(k).alias("docs")))
+    retracted = F.when(old_id > F.col("first_id"), old).otherwise(F.array().cast(FIRSTS))
+    changes = F.concat(
+        F.transform("kinds", lambda k: counted(k, firsts_in(k), False)),
+        F.transform("kinds", lambda k: counted(k, k["docs"] - firsts_in(k), True)),
+        F.transform(retracted, lambda r: counted(r, -r["docs"], False)),
+        F.transform(retracted, lambda r: counted(r, r["docs"], True)),
+    )
+    held = F.when(old_id == F.col("first_id"), old).otherwise(F.array().cast(FIRSTS))
+    return joined.select("digest", "first_id", F.concat(held, F.filter(new, lambda r: r["docs"] > 0)).alias("firsts"), changes.alias("changes"))
 
 
 def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Documents per part and set of failed filters: part, failed (bits in filter order, copies last), good, toxic, docs.
 
-    ``docs`` is a stream of doc_id, text and lang; ``folder`` is a new shared folder
-    for its progress, its state and its counters.
+    ``docs`` is a stream of doc_id, text and lang; ``folder`` is a new shared folder for its
+    progress and for the state of the texts. Each micro-batch adds a part to the state
+    with the texts it touched; one that runs again after a stop replaces its own part.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -102,30 +98,22 @@ def count_failures(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame
     failed = sum((F.when(check, 1 << k).otherwise(0) for k, check in enumerate(checks)), F.lit(0))
     judged = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
-        F.sha2(text, 256).alias("digest"), failed.alias("failed"),
+        F.unhex(F.sha2(text, 256)).alias("digest"), failed.alias("failed"),
     )
     known = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")]
-    rows = judged.join(known, F.col("doc_id") == F.col("_labelled"), "left").select("digest", "failed", "part", *flags, "doc_id")
-    combined = rows.mapInPandas(_combine, "digest string, failed int, part string, good boolean, toxic boolean, doc_id long, first long, later long")
-    changes = combined.groupBy("digest", "failed").applyInPandasWithState(
-        _update_text(1 << len(checks)), CHANGES, "least long, holders string", "update", GroupStateTimeout.NoTimeout
-    )
-    counted = ["part", "failed", "good", "toxic"]
-
-    def keep(batch: DataFrame, number: int) -> None:
-        # A micro-batch that runs again after a stop replaces its own counters.
-        batch.groupBy(*counted).agg(F.sum("docs").alias("docs")).write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
-
-    spark.createDataFrame([], CHANGES).write.parquet(f"{folder}/counters/batch=-1")
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)  # state on disk, as it grows with the distinct texts
-    try:
-        stream = changes.writeStream.outputMode("update").foreachBatch(keep)
-        stream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
-    finally:
-        spark.conf.set(STORE, before)
-    return spark.read.parquet(f"{folder}/counters").groupBy(*counted).agg(F.sum("docs").alias("docs"))
+    spark.createDataFrame([], STATE).write.parquet(f"{folder}/texts/batch=-1")
+
+    def update(batch: DataFrame, number: int) -> None:
+        labelled = batch.join(known, F.col("doc_id") == F.col("_labelled"), "left").select(*batch.columns, *flags)
+        state = spark.read.schema(f"{STATE}, batch int").parquet(f"{folder}/texts").where(F.col("batch") < number)
+        updated = _update_texts(_texts_of_batch(labelled), state, 1 << len(checks))
+        updated.write.mode("overwrite").parquet(f"{folder}/texts/batch={number}")
+
+    stream = judged.writeStream.foreachBatch(update).option("checkpointLocation", f"{folder}/progress")
+    stream.trigger(availableNow=True).start().awaitTermination()
+    changes = spark.read.schema(STATE).parquet(f"{folder}/texts").select(F.explode("changes").alias("_c")).select("_c.*")
+    return changes.groupBy("part", "failed", "good", "toxic").agg(F.sum("docs").alias("docs"))
 
 
 def _steps(filters: str) -> Column:
