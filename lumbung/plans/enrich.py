@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from lumbung.functions.text import label_text, text_key
 from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import FAIL_FAST, Labelling, label_keys
+from lumbung.operators.columns import resolve_value_column
 from lumbung.operators.joins import hot_from_counts, lookup_join
 from lumbung.operators.values import distinct_keys
-from lumbung.session import materialize, scratch_path
+from lumbung.session import materialize, scratch_path, written
 from lumbung.sinks.files import write_dry_run, write_jsonl
+from lumbung.sinks.http import AcceptingTransport, batch_bodies, load_batches, load_totals, payload, post_batches
 from lumbung.sources.tables import quoted, read_table, require_columns
 
 SUFFIX = "_categorized"
@@ -43,14 +45,14 @@ def append_label_text(
     """Add ``<target>_categorized`` label text per target; '[]' for null or unmapped keys.
 
     ``dictionary`` holds (column_name, raw_value, labels). The source columns
-    stay untouched; a column already named ``<target>_categorized`` is replaced.
+    stay untouched; a column already named ``<target>_categorized`` is replaced in its place.
     """
     fields = {f.name: f.dataType for f in rows.schema.fields}
     out = rows
     for target in targets:
         name = target + SUFFIX
-        if name in out.columns:
-            out = out.drop(name)
+        order = out.columns if name in out.columns else [*out.columns, name]
+        out = out.drop(name)
         entries = dictionary.where(F.col("column_name") == target).select(
             F.col("raw_value").alias("_lookup"), label_text("labels").alias("_label_text")
         )
@@ -61,7 +63,7 @@ def append_label_text(
             else None
         )
         joined = lookup_join(keyed, "_key", entries, "_lookup", how="left", hot=hot)
-        out = joined.withColumn(name, F.coalesce(F.col("_label_text"), F.lit("[]"))).drop("_key", "_label_text")
+        out = joined.withColumn(name, F.coalesce(F.col("_label_text"), F.lit("[]"))).select(*map(quoted, order))
     return out
 
 
@@ -139,12 +141,52 @@ def deliver_enriched(spark, df: DataFrame, targets: Sequence[str], id_column: st
     """Enrich, write the rows as JSON Lines to a fresh folder and print the counts; returns the rows.
 
     Labels are final before the first row is written, so a failed batch leaves no output.
+    The labels are joined to the rows once; both outputs come from the written result.
     """
-    path = scratch_path(spark, name)
-    enriched = enrich_rows(df, targets, id_column)
-    written = write_jsonl(enriched.rows, path, "overwrite")
-    print(f"{name}: {df.count()} source rows, {written} output rows, {written} loaded into {path}")
-    return enriched.rows
+    rows = written(enrich_rows(df, targets, id_column).rows, name)
+    path = scratch_path(spark, f"{name}-lines")
+    loaded = write_jsonl(rows, path, "overwrite")
+    print(f"{name}: {df.count()} source rows, {rows.count()} output rows, {loaded} loaded into {path}")
+    return rows
+
+
+def post_enriched_rows(
+    df: DataFrame,
+    columns: Sequence[str],
+    id_column: str,
+    base_url: str,
+    target: str | None = None,
+    batch_size: int = 10,
+    labeller=None,
+    **post_options,
+) -> tuple[DataFrame, dict]:
+    """Label one column of ``df`` and post the chosen columns with it to the dataset API, in order of ``id_column``.
+
+    Without ``target``, the value column that ``resolve_value_column`` finds is labelled. It
+    joins the output columns, followed by its labels. Missing columns and failing labels stop
+    the run before any post; a batch that still fails after its retries stops the load.
+    Returns one row per source row (its id, load_batch and the JSON object posted for it) and the counts.
+    """
+    require_columns(df, [*columns, id_column, *([target] if target else [])])
+    target = target or resolve_value_column(df, "rows", id_column)[0]
+    sent = list(dict.fromkeys([*columns, target]))
+    source = df.select(*map(quoted, dict.fromkeys([id_column, *sent])))
+    rows = written(enrich_rows(source, [target], id_column, labeller).rows, "enriched-rows")
+    sent = [*(c for c in sent if c != target + SUFFIX), target + SUFFIX]
+    batched = load_batches(rows, [quoted(id_column)], batch_size)
+    receipts = post_batches(batch_bodies(batched, sent, id_column=id_column), base_url, **post_options)
+    counts = {"target": target, "source_rows": df.count(), "output_rows": rows.count(), **load_totals(receipts).first().asDict()}
+    posted = batched.select(quoted(id_column), F.col("batch_index").alias("load_batch"), payload(batched, sent).alias("payload"))
+    return posted, counts
+
+
+def post_enriched_packages(spark, root: str) -> DataFrame:
+    """Tender packages posted with labels of the text column that is found for them."""
+    packages = read_table(spark, root, "tender_packages")
+    columns = ["package_id", "package_name", "budget", "announced_at", "location"]
+    posted, counts = post_enriched_rows(packages, columns, "package_id", "http://localhost", transport=AcceptingTransport())
+    print(f"tender packages: {counts}")
+    return posted
 
 
 def enrich_packages(spark, root: str) -> DataFrame:

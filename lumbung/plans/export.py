@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.json_values import row_json
 from lumbung.operators.dictionary import column_dictionary
 from lumbung.operators.joins import label_records, rejected_records
-from lumbung.session import scratch_path
+from lumbung.session import scratch_path, written
 from lumbung.sinks.files import (
     read_csv_records,
     read_jsonl_lines,
@@ -27,7 +27,7 @@ from lumbung.sinks.http import (
     load_totals,
     post_batches,
 )
-from lumbung.sources.tables import quoted, read_table, require_columns, source_records
+from lumbung.sources.tables import quoted, read_table, register_tables, require_columns, source_query, source_records
 
 # Default columns of the ordered package export, in order.
 ORDERED_EXPORT_COLUMNS = ["package_id", "package_name", "status", "budget", "announced_at", "tags", "location"]
@@ -131,6 +131,33 @@ def dry_run_packages(spark, root: str, source_row_limit: int | None = None, prev
     )
 
 
+def export_query(spark, query: str, columns: Sequence[str], path: str, preview_rows: int = 10) -> tuple[DataFrame, dict]:
+    """Write the chosen columns of a source query as JSON Lines, replacing earlier output.
+
+    A blank query, one without rows to return or a missing column fails before any write.
+    Returns the delivered rows and the report: source and projected rows, a preview
+    of ``preview_rows`` rows, and the sink's totals. Nothing but the preview is shortened.
+    """
+    source = source_query(spark, query)
+    rows = written(select_existing(source, columns), "query-rows")
+    totals = export_rows(rows, path=path)
+    preview = [r["line"] for r in read_jsonl_lines(spark, path).limit(preview_rows).collect()]
+    return rows, {"source_rows": source.count(), "projected_rows": rows.count(), "preview": preview, "sink_type": "jsonl", **totals}
+
+
+def export_packages_with_agencies(spark, root: str) -> DataFrame:
+    """Chosen columns of every package with the name of its agency, exported from one query over two tables."""
+    register_tables(spark, root, ["tender_packages", "agency_export"])
+    query = """
+        select p.*, a.nama_satker as agency_name
+        from tender_packages p left join agency_export a on p.agency_id = a.agency_id
+    """
+    columns = ["package_id", "package_name", "status", "budget", "agency_name"]
+    rows, report = export_query(spark, query, columns, scratch_path(spark, "query-lines"))
+    print(f"packages with agencies: {report}")
+    return rows
+
+
 def package_lines_jsonl(spark, root: str) -> DataFrame:
     """Package rows written as JSON Lines (overwrite) and read back as lines."""
     path = scratch_path(spark, "jsonl")

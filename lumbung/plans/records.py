@@ -8,19 +8,23 @@ batches; rows of failed batches (or ids a sink rejects) become dead letters.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.functions.text import text_key
 from lumbung.labeling.model import StandInLabeller
 from lumbung.labeling.runner import BEST_EFFORT, Labelling, label_keys
 from lumbung.operators.columns import resolve_id_column, resolve_value_column
 from lumbung.operators.dictionary import column_dictionary
-from lumbung.operators.joins import label_records, value_counts
+from lumbung.operators.joins import hot_from_counts, label_records, lookup_join, value_counts
+from lumbung.operators.receipts import is_success
 from lumbung.session import materialize, scratch_path
 from lumbung.sinks.files import write_dead_letters, write_jsonl
-from lumbung.sinks.http import AcceptingTransport, batch_bodies, load_batches, load_totals, post_batches
+from lumbung.sinks.http import AcceptingTransport, SinkAnswer, batch_bodies, load_batches, load_totals, post_batches
 from lumbung.sources.tables import read_table, source_records
 
 STORED_MODEL = "labeler-large-v2"
@@ -114,7 +118,7 @@ def deliver_run(spark, records: DataFrame, name: str) -> DataFrame:
     run = label_extracted_records(records)
     labelled = materialize(run.labelled)
     values = run.labelling.batches.count()
-    totals = deliver_records(labelled, "http://localhost", scratch_path(spark, f"{name}-dead-letters"))
+    totals = deliver_records(labelled, "http://localhost", scratch_path(spark, f"{name}-dead-letters")).totals
     print(f"{name}: {records.count()} records, {values} values, {run.labelling.errors.count()} failed batches, load {totals}")
     return labelled
 
@@ -139,30 +143,108 @@ def label_stored_records(spark, root: str) -> DataFrame:
     return label_records(staged, column_dictionary(entries, "raw_value"), STORED_MODEL, counts=counts)
 
 
+@dataclass
+class Delivery:
+    records: DataFrame  # the delivered records with their outcome: loaded or dead_letter
+    totals: dict
+
+
 def deliver_records(
     labelled: DataFrame,
     base_url: str,
     dead_letter_path: str,
     transport=None,
     batch_size: int = 10,
+    with_headers: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     **post_options,
-) -> dict:
-    """Post labelled records to the HTTP API in id-ordered batches; route failed batches' rows to dead letters.
-
-    A batch that still raises after its retries does not stop the load; its
-    rows are written to ``dead_letter_path`` (only when there are some). The
-    records are read several times, so they should be written ones.
+) -> Delivery:
+    """Post labelled records to the HTTP API in id-ordered batches; what the target does not take becomes dead letters.
+
+    A record becomes one if the target rejects it by its id, which touches no other record
+    of the batch and is not tried again, or if its whole batch still raises after the
+    retries, which does not stop the load. Dead letters replace those at ``dead_letter_path``
+    when there are some. The records are read several times, so they should be written ones.
+    ``with_headers`` takes the request bodies and the numbered records and adds a
+    ``headers`` column to the bodies.
     """
     batched = load_batches(labelled, ["source_event_id"], batch_size)
+    bodies = batch_bodies(batched, list(labelled.columns), unkeyed=["categorized_at"], id_column="source_event_id")
     receipts = post_batches(
-        batch_bodies(batched, list(labelled.columns), unkeyed=["categorized_at"]),
+        with_headers(bodies, batched) if with_headers else bodies,
         base_url,
         transport=transport or AcceptingTransport(),
         on_error="dead_letter",
         **post_options,
     )
-    failed = receipts.where(~F.col("loaded")).select("batch_index")
-    dead = batched.join(failed, "batch_index", "left_semi").drop("load_rank", "batch_index")
-    dead_count = write_dead_letters(dead, dead_letter_path)
     totals = load_totals(receipts).first().asDict()
-    return {**totals, "dead_letter_records": dead_count}
+    if not totals["failed_records"]:
+        return Delivery(labelled.withColumn("outcome", F.lit("loaded")), {**totals, "dead_letter_records": 0})
+    faults = receipts.where("not loaded or failed_rows > 0").select("batch_index", "loaded", "failed_ids")
+    # A batch names at most its own few records, so the list of rejected ids stays short.
+    taken = F.coalesce(F.col("loaded") & ~F.array_contains("failed_ids", F.col("source_event_id")), F.lit(True))
+    outcome = F.when(taken, F.lit("loaded")).otherwise(F.lit("dead_letter")).alias("outcome")
+    records = materialize(batched.join(faults, "batch_index", "left").select(*labelled.columns, outcome))
+    dead = write_dead_letters(records.where("outcome = 'dead_letter'").drop("outcome"), dead_letter_path)
+    return Delivery(records, {**totals, "dead_letter_records": dead})
+
+
+class RejectingTransport:
+    """Stand-in target that takes every batch, but not the records whose ids its ``Stand-In-Rejects`` header lists."""
+
+    def __call__(self, url: str, headers: dict, body: bytes, timeout: float) -> SinkAnswer:
+        return SinkAnswer(200, tuple(json.loads(headers.get("Stand-In-Rejects", "[]"))))
+
+
+def rejecting(ids: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Headers that tell ``RejectingTransport`` to refuse the records whose source_event_id is in ``ids``."""
+
+    def add(bodies: DataFrame, batched: DataFrame) -> DataFrame:
+        refused = batched.join(ids.distinct(), "source_event_id", "left_semi")
+        per_batch = refused.groupBy(F.col("batch_index").alias("_batch")).agg(F.collect_set("source_event_id").alias("_ids"))
+        headers = F.to_json(F.struct(F.to_json("_ids").alias("Stand-In-Rejects")))
+        joined = bodies.join(per_batch, F.col("batch_index") == F.col("_batch"), "left")
+        return joined.withColumn("headers", F.when(F.col("_ids").isNotNull(), headers)).drop("_batch", "_ids")
+
+    return add
+
+
+def records_with_rejections(spark, root: str) -> DataFrame:
+    """Record ETL of the staged events into a target that refuses every record some stored receipt names as failed."""
+    receipts = read_table(spark, root, "load_receipts")
+    refused = receipts.select(F.explode("failed_ids").alias("source_event_id")).where("source_event_id <> 'batch'")
+    labelled = materialize(label_extracted_records(staged_records(spark, root)).labelled)
+    path = scratch_path(spark, "rejected-events")
+    delivery = deliver_records(labelled, "http://localhost", path, RejectingTransport(), with_headers=rejecting(refused))
+    print(f"staged events: {labelled.count()} labelled records, load {delivery.totals}, dead letters in {path}")
+    return delivery.records.select("source_event_id", "raw_value", "labels", "outcome")
+
+
+def missing_batches(records: DataFrame, receipts: DataFrame, batch_size: int = 10) -> DataFrame:
+    """Records of the batches that the newest run in ``receipts`` did not load, numbered as in that run.
+
+    ``records`` (source_event_id, raw_value and more) are ordered by these two columns. A batch
+    is loaded if any receipt of it has a 2xx status. Without receipts, all records are missing.
+    """
+    newest = receipts.agg(F.max("run_id")).first()[0]
+    loaded = receipts.where((F.col("run_id") == newest) & is_success(F.col("status_code"))).select("batch_index").distinct()
+    batched = load_batches(records, ["source_event_id", "raw_value"], batch_size)
+    return batched.join(loaded, "batch_index", "left_anti")
+
+
+def resume_record_load(spark, root: str, receipt_log: str | None = None) -> DataFrame:
+    """Deliver the staged records of every batch that the stopped load left out, and return them with their batch.
+
+    The load keeps its own receipts, by default in a new folder; started again with the same
+    ``receipt_log`` after another stop, it posts only what is still missing.
+    """
+    log = receipt_log or scratch_path(spark, "record-receipts")
+    events = read_table(spark, root, "event_staging").select("source_event_id", text_key("raw_value").alias("raw_value"))
+    events = events.where("raw_value is not null")
+    entries = column_dictionary(read_table(spark, root, "label_dictionary"), "raw_value")
+    hot = hot_from_counts(value_counts(events), "raw_value")
+    labelled = materialize(lookup_join(events, "raw_value", entries.withColumnRenamed("raw_value", "_v"), "_v", "inner", hot))
+    missing = materialize(missing_batches(labelled, read_table(spark, root, "load_receipts")))
+    bodies = batch_bodies(missing, labelled.columns, id_column="source_event_id")
+    receipts = post_batches(bodies, "http://localhost", transport=AcceptingTransport(), receipt_log=log)
+    print(f"staged events: load {load_totals(receipts).first().asDict()}, receipts in {log}")
+    return missing.select(F.col("batch_index").alias("load_batch"), "source_event_id", "raw_value", "labels")
