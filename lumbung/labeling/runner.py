@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.labeling.requests import build_requests, repair_note
-from lumbung.operators.replies import LABEL_TOO_LONG, OK, judge_replies
+from lumbung.operators.replies import LABEL_TOO_LONG, OK, culprits, error_text, judge_replies
 from lumbung.operators.values import assign_batches, batch_requests, check_batch_size, distinct_keys
 from lumbung.session import materialize, ship_package
 
@@ -47,12 +47,12 @@ REPLY_SCHEMA = (
 class LabellingFailed(RuntimeError):
     """A batch still failed after all tries under the fail-fast policy."""
 
-    def __init__(self, column_name: str, batch_index: int, error_code: str):
+    def __init__(self, column_name: str, batch_index: int, error_code: str, message: str = ""):
         self.column_name = column_name
         self.batch_index = batch_index
         self.error_code = error_code
         super().__init__(
-            f"labelling failed for column '{column_name}' batch {batch_index}: {error_code}"
+            f"labelling failed for column '{column_name}' batch {batch_index}: {error_code} ({message})"
         )
 
 
@@ -62,7 +62,7 @@ class Labelling:
 
     batches: DataFrame  # column_name, raw_value, batch_index, position
     replies: DataFrame  # one row per completion, judged
-    statuses: DataFrame  # one row per batch: size, status, error_type, completions, tries
+    statuses: DataFrame  # one row per batch: size, status, error_type, error_message, completions, tries
     dictionary: DataFrame  # column_name, raw_value, labels, batch_index
 
     @property
@@ -223,6 +223,7 @@ def label_keys(
     per_batch = replies.groupBy("column_name", "batch_index").agg(
         F.max((F.col("error_code") == OK).cast("int")).alias("_ok"),
         F.max_by("error_code", "attempt").alias("_last_code"),
+        F.max_by(error_text(F.col("error_code"), culprits(max_words), F.col("call_error")), "attempt").alias("_last_error"),
         F.count(F.lit(1)).alias("completions"),
         F.max("try_number").alias("tries"),
         F.min_by(F.array_size("requested_values"), "attempt").alias("size"),
@@ -236,6 +237,7 @@ def label_keys(
         F.col("size").cast("int").alias("size"),
         F.when(F.col("_ok") == 1, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         F.when(F.col("_ok") == 0, F.col("_last_code")).alias("error_type"),
+        F.when(F.col("_ok") == 0, F.col("_last_error")).alias("error_message"),
         F.col("completions").cast("int").alias("completions"),
         F.col("tries").cast("int").alias("tries"),
         "column_description",
@@ -250,10 +252,10 @@ def label_keys(
     result = Labelling(batches=batches, replies=replies, statuses=statuses, dictionary=dictionary)
     if policy == FAIL_FAST and raise_on_failure:
         first = result.errors.orderBy("column_name", "batch_index").select(
-            "column_name", "batch_index", "error_type"
+            "column_name", "batch_index", "error_type", "error_message"
         ).first()
         if first is not None:
-            raise LabellingFailed(first["column_name"], first["batch_index"], first["error_type"])
+            raise LabellingFailed(*first)
     return result
 
 

@@ -7,14 +7,15 @@ in many runs never funnels its entries into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.functions.text import label_text, strip_ws
-from lumbung.operators.joins import lookup_join
+from lumbung.functions.text import WHITESPACE_CLASS, label_text, strip_ws
+from lumbung.operators.joins import hot_from_counts, lookup_join
 from lumbung.operators.ranking import global_rank
 from lumbung.session import materialize
 from lumbung.operators.values import check_batch_size
+from lumbung.sources.keyed import KeyedTable, hashed
 
 PAIR = ["column_name", "raw_value"]
 LATEST = ["labelled_at", "batch_index", "entry_id"]
@@ -56,38 +57,55 @@ def labels_to_json(entries: DataFrame) -> DataFrame:
     return entries.select("entry_id", label_text("labels").alias("labels_json"))
 
 
-def upsert_dictionary(entries: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Merge accepted reply mappings into stored entries, latest time first.
+def entry_versions(entries: DataFrame) -> DataFrame:
+    """Stored entries as versions of dictionary rows, see ``dictionary_table``."""
+    return _versions(entries, "dictionary", 0, "labelled_at", "entry_id")
 
-    ``mappings`` has the columns of ``accepted_mappings`` (stripped values and
-    labels, ``replied_at``). On equal times a reply beats a stored entry, then
-    the higher batch_index, then the higher reply or entry id.
-    """
-    stored = entries.select(
-        *PAIR,
-        "labels",
-        F.lit("dictionary").alias("source"),
-        F.col("labelled_at").alias("updated_at"),
-        F.lit(0).alias("_kind"),
-        "batch_index",
-        F.col("entry_id").alias("_id"),
-    )
-    replied = mappings.select(
-        *PAIR,
-        "labels",
-        F.lit("reply").alias("source"),
-        F.col("replied_at").alias("updated_at"),
-        F.lit(1).alias("_kind"),
-        "batch_index",
-        F.col("reply_id").alias("_id"),
-    )
-    merged = stored.unionByName(replied).groupBy(*PAIR).agg(
-        F.max_by(
-            F.struct("labels", "source", "updated_at"),
-            F.struct("updated_at", "_kind", "batch_index", "_id"),
-        ).alias("_win")
+
+def reply_versions(mappings: DataFrame) -> DataFrame:
+    """Accepted reply mappings (stripped values and labels, ``replied_at``) as versions of dictionary rows."""
+    return _versions(mappings, "reply", 1, "replied_at", "reply_id")
+
+
+def _versions(rows: DataFrame, source: str, kind: int, time: str, number: str) -> DataFrame:
+    return rows.select(
+        *PAIR, "labels", F.lit(source).alias("source"), F.col(time).cast("timestamp_ntz").alias("updated_at"),
+        F.lit(kind).alias("kind"), "batch_index", F.col(number).cast("long").alias("id"),
     )
-    return merged.select(*PAIR, "_win.labels", "_win.source", "_win.updated_at")
+
+
+def dictionary_table(spark: SparkSession, folder: str, buckets: int = 64) -> KeyedTable:
+    """The stored value dictionary: one row per column and exact value, updated in place.
+
+    The latest time wins. On equal times a reply beats a stored entry, then the higher
+    batch_index, then the higher reply or entry id.
+    """
+    schema = "column_name string, raw_value string, labels array<string>, source string, updated_at timestamp_ntz, kind int, batch_index int, id long"
+    return KeyedTable(spark, folder, schema, PAIR, ["updated_at", "kind", "batch_index", "id"], hashed(buckets))
+
+
+def reconcile_labels(dictionary: DataFrame) -> DataFrame:
+    """Give each category one name across a merged dictionary (column_name, raw_value, labels).
+
+    Labels are one category if they are equal in lower case and with runs of whitespace as one
+    space. Its name is the spelling that most entries hold, the least by code point on a tie.
+    Each entry keeps its categories in order, each at its first place; null and blank
+    labels are left out. A second run changes nothing.
+    """
+    spellings = F.filter(F.transform("labels", lambda x: strip_ws(x)), lambda x: x != "")
+    category = F.lower(F.regexp_replace("raw_value", f"[{WHITESPACE_CLASS}]+", " "))
+    entries = dictionary.select(*PAIR, spellings.alias("_spellings"))
+    votes = entries.select(F.explode(F.array_distinct("_spellings")).alias("raw_value")).groupBy("raw_value").agg(F.count("*").alias("rows"))
+    votes = materialize(votes.select(F.lit("label").alias("column_name"), "raw_value", "rows", category.alias("_category")))
+    names = votes.groupBy("_category").agg(F.min_by("raw_value", F.struct(-F.col("rows"), "raw_value")).alias("_name"))
+    named = votes.join(names, "_category").select(F.col("raw_value").alias("_known"), "_name")
+    held = entries.select(*PAIR, F.posexplode_outer("_spellings").alias("_at", "_spelling"))
+    # One label may stand in a large share of all entries.
+    hot = hot_from_counts(votes, "label").withColumnRenamed("raw_value", "_spelling")
+    placed = lookup_join(held, "_spelling", named, "_known", hot=hot)
+    in_order = F.array_sort(F.collect_list(F.when(F.col("_name").isNotNull(), F.struct("_at", "_name"))))
+    grouped = placed.groupBy(*PAIR).agg(in_order.alias("_names"))
+    return grouped.select(*PAIR, F.array_distinct(F.transform("_names", lambda n: n["_name"])).alias("labels"))
 
 
 def label_new_values(keys: DataFrame, entries: DataFrame, column_name: str, batch_size: int = 100) -> DataFrame:

@@ -136,6 +136,39 @@ def judge_replies(replies: DataFrame, max_words: int = 5, exact_values: bool = F
     )
 
 
+# What each broken rule means, for people who read error lists.
+CAUSES = {
+    "call_error": "the model call failed",
+    "empty_response": "the reply is empty",
+    "invalid_json": "the reply is not one JSON value",
+    "root_not_object": "the reply is not a JSON object",
+    "missing_description": "the column description is missing or blank",
+    "missing_mappings": "the reply has no mappings",
+    "invalid_mapping": "a mapping is not a value with a list of labels",
+    LABEL_TOO_LONG: "a label has too many words",
+    "duplicate_value": "a value is mapped twice",
+    "missing_values": "requested values are missing",
+}
+
+
+def culprits(max_words: int = 5) -> Column:
+    """The texts at fault in a judged reply: the first over-long label, the first repeated value or all missing values."""
+    values = F.transform("mappings", lambda m: m["raw_value"])
+    labels = F.flatten(F.transform("mappings", lambda m: m["labels"]))
+    too_long = F.filter(labels, lambda label: word_count(label) > max_words)
+    repeated = F.filter(values, lambda value, i: F.array_position(values, value) < i + 1)
+    code = F.col("error_code")
+    found = F.when(code == LABEL_TOO_LONG, F.slice(too_long, 1, 1)).when(code == "duplicate_value", F.slice(repeated, 1, 1)).when(code == "missing_values", F.col("missing"))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
+def error_text(code: Column, at_fault: Column, detail: Column | None = None) -> Column:
+    """The cause in words, followed by every text at fault in full and the model's own error, if any; null if ok."""
+    causes = F.create_map(*(F.lit(x) for pair in CAUSES.items() for x in pair))
+    named = F.when(F.size(at_fault) > 0, F.array_join(at_fault, "; "))
+    return F.when(code != OK, F.concat_ws(": ", F.coalesce(causes[code], code), named, *([] if detail is None else [detail])))
+
+
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """Drop rows logged twice: rows equal in ``reply_id`` are copies."""
     return replies.dropDuplicates(["reply_id"])
@@ -188,7 +221,7 @@ def attempt_codes(replies: DataFrame, max_words: int = 5) -> DataFrame:
     """(batch key, attempt, reply_id, error_code) for every distinct stored reply."""
     judged = judge_replies(distinct_replies(replies), max_words)
     return judged.select(*BATCH_KEY, "attempt", "reply_id", "error_code", "column_description",
-                         "requested_values", "model_name")
+                         "requested_values", "model_name", culprits(max_words).alias("culprits"))
 
 
 def repair_long_labels(replies: DataFrame, max_words: int = 5) -> DataFrame:
@@ -218,7 +251,7 @@ def repair_long_labels(replies: DataFrame, max_words: int = 5) -> DataFrame:
     )
 
 
-def _first_attempts(codes: DataFrame, limit: int) -> DataFrame:
+def _first_attempts(codes: DataFrame, limit: int, *more: str) -> DataFrame:
     """The ``limit`` lowest attempts of each batch as an ordered array of codes.
 
     The row_number filter is planned as a window group limit, applied per task
@@ -227,7 +260,7 @@ def _first_attempts(codes: DataFrame, limit: int) -> DataFrame:
     in_batch = Window.partitionBy(*BATCH_KEY).orderBy("attempt", "reply_id")
     first = codes.withColumn("_n", F.row_number().over(in_batch)).where(F.col("_n") <= limit)
     return first.groupBy(*BATCH_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("_n", "attempt", "error_code", "requested_values"))).alias("_tries")
+        F.array_sort(F.collect_list(F.struct("_n", "attempt", "error_code", "requested_values", *more))).alias("_tries")
     )
 
 
@@ -284,23 +317,33 @@ def retry_batches(replies: DataFrame, max_retries: int = 3, max_words: int = 5)
     return marked.withColumn("run_aborted", F.coalesce("_aborted", F.lit(False))).drop("_aborted")
 
 
+def _only_try(codes: DataFrame, *more: str) -> DataFrame:
+    """Per batch its one try: the lowest attempt (``_first``), whether it was repaired, and the reply that decides (``_last``)."""
+    grouped = _first_attempts(codes, 2, *more)
+    first, second = F.col("_tries")[0], F.try_element_at(F.col("_tries"), F.lit(2))
+    repaired = (first["error_code"] == LABEL_TOO_LONG) & second.isNotNull()
+    return grouped.select(*BATCH_KEY, first.alias("_first"), repaired.alias("_repaired"), F.when(repaired, second).otherwise(first).alias("_last"))
+
+
 def collect_batch_errors(replies: DataFrame, max_words: int = 5) -> DataFrame:
     """Best-effort policy: one try per batch (lowest attempt plus its repair), one status row each."""
-    grouped = _first_attempts(attempt_codes(replies, max_words), 2)
-    first = F.col("_tries")[0]
-    second = F.try_element_at(F.col("_tries"), F.lit(2))
-    repaired = (first["error_code"] == LABEL_TOO_LONG) & second.isNotNull()
-    last_code = F.when(repaired, second["error_code"]).otherwise(first["error_code"])
-    status = F.when(last_code == OK, F.lit("ok")).otherwise(F.lit("error"))
-    return grouped.select(
+    last_code = F.col("_last.error_code")
+    return _only_try(attempt_codes(replies, max_words)).select(
         *BATCH_KEY,
-        F.array_size(first["requested_values"]).cast("int").alias("size"),
-        status.alias("status"),
+        F.array_size("_first.requested_values").cast("int").alias("size"),
+        F.when(last_code == OK, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         F.when(last_code != OK, last_code).alias("error_type"),
-        F.when(repaired, F.lit(2)).otherwise(F.lit(1)).cast("int").alias("completions"),
+        F.when(F.col("_repaired"), F.lit(2)).otherwise(F.lit(1)).cast("int").alias("completions"),
     )
 
 
+def column_report_errors(replies: DataFrame, max_words: int = 5) -> DataFrame:
+    """Best-effort policy: for each batch whose one try failed, why: error_type, the texts at fault and a full message."""
+    failed = _only_try(attempt_codes(replies, max_words), "culprits").where(F.col("_last.error_code") != OK)
+    code, at_fault = F.col("_last.error_code"), F.col("_last.culprits")
+    return failed.select(*BATCH_KEY, code.alias("error_type"), at_fault.alias("culprits"), error_text(code, at_fault).alias("message"))
+
+
 def reply_outcomes(replies: DataFrame, max_words: int = 5) -> DataFrame:
     """Replies per (run, column, outcome): reply count, batch count and model names."""
     codes = attempt_codes(replies, max_words)

@@ -18,7 +18,8 @@ from lumbung.operators import replies as R
 from lumbung.operators.joins import dead_letters, find_hot_keys, lookup_join
 from lumbung.plans.enrich import SUFFIX
 from lumbung.functions.text import label_text
-from lumbung.session import scratch_path
+from lumbung.session import scratch_path, written
+from lumbung.sources.keyed import KeyedTable, ranges
 from lumbung.sources.tables import read_table, source_records
 
 
@@ -98,27 +99,60 @@ def coverage_of_labels(spark, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def new_values_to_label(spark, root: str, batch_size: int = 100, labeller=None) -> DataFrame:
-    """Staged keys the stored dictionary lacks, in model batches; their labels go into a new copy of the dictionary."""
+def new_values_to_label(spark, root: str, batch_size: int = 100, labeller=None, folder: str | None = None) -> DataFrame:
+    """Staged keys the stored dictionary lacks, in model batches; their labels go into the dictionary under ``folder``."""
     events = read_table(spark, root, "event_staging")
     new = D.label_new_values(_key_counts(events, "raw_value"), _entries(spark, root), "raw_value", batch_size)
     keys = new.select(F.lit("raw_value").alias("column_name"), "raw_value")
     labelling = label_keys(keys, labeller or StandInLabeller(), batch_size=batch_size, policy=BEST_EFFORT)
-    merged = D.upsert_dictionary(_entries(spark, root), labelling.mappings)
-    _written(merged, "dictionary")
+    _dictionary(spark, root, folder).upsert(D.reply_versions(labelling.mappings))
     return new
 
 
-def upserted_dictionary(spark, root: str) -> DataFrame:
-    """The stored dictionary with the mappings of accepted stored replies upserted, latest first, written as a table."""
-    return _written(D.upsert_dictionary(_entries(spark, root), R.accepted_mappings(_replies(spark, root))), "dictionary")
+def upserted_dictionary(spark, root: str, folder: str | None = None) -> DataFrame:
+    """The dictionary table under ``folder`` with the stored entries and the mappings of accepted replies upserted."""
+    table = _dictionary(spark, root, folder)
+    buckets = table.upsert(D.reply_versions(R.accepted_mappings(_replies(spark, root))))
+    print(f"dictionary: {buckets} buckets updated in {table.folder}")
+    return table.read().select(*D.PAIR, "labels", "source", "updated_at")
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    print(f"{name} written to {path}")
-    return df.sparkSession.read.parquet(path)
+def _dictionary(spark, root: str, folder: str | None) -> KeyedTable:
+    """The dictionary table under ``folder``, by default a new one, holding the stored entries."""
+    table = D.dictionary_table(spark, folder or scratch_path(spark, "dictionary"))
+    table.upsert(D.entry_versions(_entries(spark, root)))
+    return table
+
+
+def reconciled_dictionary(spark, root: str) -> DataFrame:
+    """The merged stored dictionary with one spelling for each category, written for later runs."""
+    return written(D.reconcile_labels(D.merge_mappings(_entries(spark, root))), "reconciled-dictionary")
+
+
+# Events ---------------------------------------------------------------------------------------
+
+
+def event_records(spark, folder: str, events_per_bucket: int = 1_000_000) -> KeyedTable:
+    """The current labelled record of each event; of equally late deliveries the greatest value counts."""
+    schema = "source_event_id long, raw_value string, received_at timestamp_ntz, labels array<string>"
+    return KeyedTable(spark, folder, schema, ["source_event_id"], ["received_at", "raw_value"], ranges(events_per_bucket))
+
+
+def apply_deliveries(table: KeyedTable, events: DataFrame, dictionary: DataFrame) -> int:
+    """Label delivered events by a (raw_value, labels) dictionary and merge them into the table, whatever their order."""
+    keyed = events.select("source_event_id", "raw_value", "received_at", text_key("raw_value").alias("_key"))
+    entries = dictionary.select(F.col("raw_value").alias("_lookup"), "labels")
+    joined = lookup_join(keyed, "_key", entries, "_lookup", hot=find_hot_keys(keyed, "_key"))
+    return table.upsert(joined.withColumn("labels", F.coalesce("labels", F.array().cast("array<string>"))))
+
+
+def current_event_records(spark, root: str, folder: str | None = None) -> DataFrame:
+    """One current labelled record per staged event, kept in the table under ``folder`` (by default a new one)."""
+    table = event_records(spark, folder or scratch_path(spark, "event-records"))
+    dictionary = D.column_dictionary(_entries(spark, root), "raw_value")
+    buckets = apply_deliveries(table, read_table(spark, root, "event_staging"), dictionary)
+    print(f"event records: {buckets} buckets updated in {table.folder}")
+    return table.read()
 
 
 # Replies ------------------------------------------------------------------------------------
@@ -152,6 +186,10 @@ def best_effort_batches(spark, root: str) -> DataFrame:
     return R.collect_batch_errors(_replies(spark, root))
 
 
+def failed_batch_reasons(spark, root: str) -> DataFrame:
+    return R.column_report_errors(_replies(spark, root))
+
+
 def outcomes_of_replies(spark, root: str) -> DataFrame:
     return R.reply_outcomes(_replies(spark, root))
 

@@ -17,6 +17,7 @@ from lumbung.plans.records import STORED_MODEL
 from lumbung.session import scratch_path
 from lumbung.streaming import load_totals as LT
 from lumbung.streaming import streams as S
+from lumbung.streaming import waiting as W
 from lumbung.sources.tables import read_table
 
 FILES_PER_TRIGGER = 64
@@ -72,3 +73,12 @@ def stream_load_summary(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint, _ = _folders(spark, "stream-load-summary")
     S.run_to_end(LT.start_load_totals(receipts, sink, checkpoint))
     return LT.current_totals(spark.read.parquet(sink))
+
+
+def stream_waiting_records(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed staged records whose values nothing has labelled yet, with the failure that holds them back."""
+    events = S.table_stream(spark, _table_path(root, "event_staging"), FILES_PER_TRIGGER)
+    replies = S.table_stream(spark, _table_path(root, "model_replies"), FILES_PER_TRIGGER)
+    folder, checkpoint, _ = _folders(spark, "stream-waiting-records")
+    S.run_to_end(W.start_waiting_list(events, replies, read_table(spark, root, "label_dictionary"), folder, checkpoint))
+    return W.waiting_list(spark, folder)

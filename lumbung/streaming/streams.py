@@ -11,10 +11,9 @@ folder, so a restarted query neither loses nor repeats input:
   so a micro-batch replayed after a stop overwrites its own earlier output
   instead of adding to it.
 
-Labelled values are remembered in a dictionary folder next to the sink (one
-``batch_id=<n>`` part per micro-batch). A micro-batch only sends the model the
-values no earlier micro-batch labelled, so each distinct value is labelled
-once for the life of the stream.
+Labelled values are remembered in a keyed dictionary table next to the sink. A
+micro-batch only sends the model the values no earlier micro-batch labelled, so
+each distinct value is labelled once for the life of the stream.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ from lumbung.operators.values import distinct_keys
 from lumbung.plans.enrich import append_label_text
 from lumbung.session import materialize
 from lumbung.sinks.files import write_jsonl
+from lumbung.sources.keyed import KeyedTable, hashed
 from lumbung.sources.tables import source_records
 
 DICTIONARY_SCHEMA = "column_name string, raw_value string, labels array<string>, batch_index int"
@@ -72,30 +72,23 @@ class IncrementalLabels:
 
     ``label(keys, batch_id)`` takes the micro-batch's distinct
     ``(column_name, raw_value)`` keys and returns the dictionary entries for
-    exactly those keys: the ones earlier micro-batches stored and the ones
-    labelled now. Entries of micro-batch ``n`` are stored under
-    ``batch_id=<n>`` and a replay of ``n`` ignores and replaces them.
+    exactly those keys: the ones stored before and the ones labelled now. The
+    dictionary is a keyed table, of which a micro-batch reads and writes only the
+    buckets that its keys fall into. One that runs again finds what it stored before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, labeller=None, policy: str = BEST_EFFORT, **label_options):
+    def __init__(
+        self, spark: SparkSession, folder: str, labeller=None, policy: str = BEST_EFFORT, buckets: int = 64, **label_options
+    ):
         self.folder = folder.rstrip("/")
         self.labeller = labeller or StandInLabeller()
         self.policy = policy
         self.label_options = label_options
-        # An empty part makes the folder readable before the first micro-batch stores anything.
-        spark.createDataFrame([], DICTIONARY_SCHEMA).write.mode("ignore").parquet(f"{self.folder}/batch_id=-1")
-
-    def known(self, spark: SparkSession, before: int) -> DataFrame:
-        stored = spark.read.parquet(self.folder)
-        return stored.where(F.col("batch_id") < before).drop("batch_id")
+        self.table = KeyedTable(spark, self.folder, DICTIONARY_SCHEMA, ["column_name", "raw_value"], ["batch_index"], hashed(buckets))
 
     def label(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        spark = keys.sparkSession
         keys = keys.select("column_name", "raw_value")
-        # Keys of this micro-batch that an earlier one stored: the known folder is
-        # only probed with the (small) key set, never shuffled as a whole.
-        hits = self.known(spark, batch_id).join(keys, ["column_name", "raw_value"], "left_semi")
-        hits = materialize(hits)
+        hits = materialize(self.table.lookup(keys))
         fresh = keys.join(hits.select("column_name", "raw_value"), ["column_name", "raw_value"], "left_anti")
         labelling = label_keys(
             fresh, self.labeller, policy=self.policy, run_id=batch_id, **self.label_options
@@ -104,10 +97,10 @@ class IncrementalLabels:
         new_entries = labelling.dictionary.join(fresh, ["column_name", "raw_value"], "left_semi").select(
             "column_name", "raw_value", "labels", "batch_index"
         )
-        new_entries.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-        stored_now = spark.read.parquet(f"{self.folder}/batch_id={batch_id}")
+        new_entries = materialize(new_entries)
+        self.table.upsert(new_entries)
         labelling.errors.write.mode("overwrite").parquet(f"{self.folder}-errors/batch_id={batch_id}")
-        return hits.unionByName(stored_now)
+        return hits.unionByName(new_entries)
 
 
 def _stamp() -> datetime.datetime:
