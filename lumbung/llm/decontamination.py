@@ -9,8 +9,10 @@ just at 80 % similarity lie further apart than ``RADIUS`` in up to 4 of 10,000
 cases and are missed; exact copies never are.
 
 A window can only reach the threshold if it shares enough shingles with an
-item, so only windows aligned on a shared shingle are fingerprinted. That
-leaves out no match and makes the cost of fingerprints follow the leaks.
+item, so only windows that start with shared shingles are fingerprinted, and each is
+looked up among the items it shares them with. That leaves out no match and
+makes the cost of fingerprints follow the leaks. A window ends with its document,
+so a document shorter than an item is one window.
 """
 
 from __future__ import annotations
@@ -86,12 +88,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     grams = materialize(items.select("item_id", "length", F.posexplode("item").alias("at", "gram")))
 
     found = texts.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("pos", "gram")).join(_small(grams), "gram")
-    least = F.ceil(F.col("length") * (2 * percent) / (100 + percent))
+    # At the least similarity, even a window that is wholly inside the item holds this share of it.
+    least = F.ceil(F.col("length") * percent / 100)
+    # No window is more similar than the best one that starts where a run of shared shingles does.
+    run_starts = F.array_except("held", F.transform("held", lambda pos: pos + 1))
     starts = (
-        found.groupBy("doc_id", "item_id", "length", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")).agg(F.count("*").alias("hits"))
-        .groupBy("doc_id", "item_id", "length").agg(F.sum("hits").alias("hits"), F.collect_set("start").alias("starts"))
-        .where(F.col("hits") >= least)
-        .groupBy("doc_id").agg(F.collect_set(F.struct("length", "starts")).alias("places"))
+        found.groupBy("doc_id", "item_id", "length", "pos").agg(F.count("*").alias("hits"))
+        .groupBy("doc_id", "item_id", "length").agg(F.sum("hits").alias("hits"), F.collect_set("pos").alias("held"))
+        .where(F.col("hits") >= least).withColumn("starts", run_starts)
+        .groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "length", "starts")).alias("places"))
     )
     starts = materialize(starts)
 
@@ -99,14 +104,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
         texts.join(_small(starts), "doc_id")
         .select("doc_id", "places", _shingles(F.col("text")).alias("all"))
         .select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
-            p["starts"], lambda s: F.struct(s.alias("start"), p["length"].alias("length"))))))).alias("w"), "all")
-        .select("doc_id", F.col("w.start").alias("start"), F.col("w.length").alias("length"), F.slice("all", F.col("w.start") + 1, F.col("w.length")).alias("window"))
+            p["starts"], lambda s: F.struct(s.alias("start"), p["item_id"].alias("item_id"), p["length"].alias("length"))))))).alias("w"), "all")
+        .select("doc_id", "w.*", F.slice("all", F.col("w.start") + 1, F.col("w.length")).alias("window"))
     )
     windows = materialize(windows.withColumn("print", _simhash(F.col("window"))))
-    indexed = items.select("item_id", "length", "item", "item_print", _blocks(F.col("item_print")).alias("b"))
+    indexed = items.select("item_id", "item", "item_print", _blocks(F.col("item_print")).alias("b"))
     near = (
         windows.select("*", _blocks(F.col("print")).alias("b"))
-        .join(_small(materialize(indexed)), ["length", "b"])
+        .join(_small(materialize(indexed)), ["item_id", "b"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .dropDuplicates(["doc_id", "start", "item_id", "print", "item_print"])
     )

@@ -6,7 +6,8 @@ two documents with fractional chances transfer mass at random, in words, until
 one of them is a whole copy or none, and the other goes on. The transfer keeps
 both the expected copies of each document and the words of the source, so a
 source ends within one document of its target. Small groups of a source are
-rounded where they lie, and what is left of them meets in a reduction tree.
+rounded where they lie, and what is left of them meets in a reduction tree. If the
+last document of a source was a long one, a few shorter ones make up for it.
 
 Only DataFrame functions are used; random numbers are hashes of the documents
 that meet, so a rerun or a retried task decides alike.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from lumbung.session import materialize
 
 GROUP = 100
+OFFERS = 50
 KEY = ("source", "doc_id", "size")
 
 
@@ -93,8 +95,35 @@ def _round(units: DataFrame, seed: int) -> DataFrame:
         "source", "place", F.aggregate(rest, start, _meet(seed)).alias("state"))
 
 
+def _make_up(mixed: DataFrame, cap: int, seed: int) -> DataFrame:
+    """Documents that get one copy more or less (``move``) so that each source comes near its target.
+
+    Of each source and narrow range of sizes, ``OFFERS`` documents offer themselves for
+    either direction. They are gone through from the longest to the shortest, and each
+    one that fits into what is still missing (or too much) is taken.
+    """
+    words = F.sum("size").alias("words")
+    units = mixed.where("size > 0").groupBy(*KEY, "copies", "target").agg(words)
+    missing = units.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * F.col("words"))).alias("gap")).select(F.col("source").alias("_s"), "gap")
+    offers = units.withColumn("move", F.explode(F.array(F.lit(1), F.lit(-1)))).where((F.col("copies") + F.col("move")).between(0, cap))
+    alike = Window.partitionBy("source", "move", F.floor(8 * F.log2("words"))).orderBy(F.xxhash64("doc_id", "size", F.lit(seed)), "doc_id", "size")
+    drawn = offers.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= OFFERS)
+    offers = drawn.select("source", F.struct("words", "doc_id", "size", "move").alias("offer"))
+    listed = offers.groupBy("source").agg(F.sort_array(F.collect_list("offer"), asc=False).alias("offers"))
+    kind = listed.schema["offers"].dataType
+
+    def take(state: Column, offer: Column) -> Column:
+        fits = (state["left"] * offer["move"] > 0) & (offer["words"] <= F.abs(state["left"]))
+        left = F.when(fits, state["left"] - offer["words"] * offer["move"]).otherwise(state["left"])
+        return F.struct(left.alias("left"), F.when(fits, F.concat(state["taken"], F.array(offer))).otherwise(state["taken"]).alias("taken"))
+
+    start = F.struct(F.col("gap").cast("double").alias("left"), F.array().cast(kind).alias("taken"))
+    closed = listed.join(missing, F.col("source").eqNullSafe(F.col("_s"))).select("source", F.explode(F.aggregate("offers", start, take)["taken"]).alias("_t"))
+    return closed.select("source", "_t.doc_id", "_t.size", "_t.move")
+
+
 def mix_sources(docs: DataFrame, weights: list[int], cap: int = 3, seed: int = 7) -> DataFrame:
-    """doc_id, source, size, source_size, target, copies and taken for every row of ``docs``.
+    """doc_id, size, source_size, target, taken, source and copies for every row of ``docs``.
 
     ``docs`` has doc_id, source and text; other columns are ignored. size counts
     words, copies says how often the mix takes the document and taken is their
@@ -128,7 +157,10 @@ def mix_sources(docs: DataFrame, weights: list[int], cap: int = 3, seed: int = 7
     same = F.col("source").eqNullSafe(F.col("s")) & F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("size") == F.col("n"))
     rows = sized.join(extra, same, "left").drop("s").join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.try_divide("target", "source_size")) + F.col("extra")).cast("long")
-    return rows.withColumn("copies", copies).select(*KEY, "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    mixed = materialize(rows.select(*KEY, "source_size", "target", copies.alias("copies")))
+    moved = _make_up(mixed, cap, seed).select(F.struct("source", "doc_id", "size").alias("_moved"), "move")
+    closed = mixed.join(moved, F.struct(*KEY) == F.col("_moved"), "left").withColumn("copies", F.col("copies") + F.coalesce("move", F.lit(0)))
+    return closed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
 def repeat_documents(docs: DataFrame, weights: list[int], cap: int = 3, seed: int = 7) -> DataFrame:

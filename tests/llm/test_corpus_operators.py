@@ -174,6 +174,35 @@ def test_items_with_changed_ends_are_found_at_the_least_similarity(spark):
     assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(k, k, 0.8) for k in range(400)}
 
 
+def plain_similarity(a: list, b: list) -> float:
+    a, b = collections.Counter(a), collections.Counter(b)
+    return sum((a & b).values()) / max(1, sum((a | b).values()))
+
+
+def test_windows_of_short_and_long_documents_match_all_windows(spark):
+    rng = random.Random(14)
+    items = [words(rng, n) for n in (12, 40, 40, 90) for _ in range(5)]
+    texts = []
+    for item in items:
+        for share in (0.7, 0.8, 0.84, 0.9, 1):
+            cut = item[: round(share * len(item))]
+            texts += [cut, [*words(rng, 30), *cut], [*item[len(item) - len(cut) :], *words(rng, 9)], [*item[:5], "x", *item[5:]]]
+
+    def shingles(w):
+        return [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+
+    expected = {}
+    for k, text in enumerate(texts):
+        for i, item in enumerate(map(shingles, items)):
+            own = shingles(text)
+            best = max(plain_similarity(own[s : s + len(item)], item) for s in range(max(1, len(own))))
+            if best >= 0.8:
+                expected[k, i] = best
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id): pytest.approx(r.similarity) for r in benchmark_leaks(docs, benchmark).collect()} == expected
+
+
 def test_host_rules_then_mined_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     rows = [(k, f"http://a{k % 3}.bad.net/ads/{k}") for k in range(20)] + [(100 + k, f"https://b.example.net/en/{k}") for k in range(20)]
@@ -243,7 +272,8 @@ def test_toxicity_on_held_out_texts(spark, docs, nothing):
 
 
 def test_mix_meets_its_targets(docs, nothing):
-    rows = mix_sources(docs, [5, 2, 1]).collect()
+    mixed = mix_sources(docs, [5, 2, 1])
+    rows, got_columns = mixed.collect(), mixed.columns
     assert len(rows) == len(corpus())
     sizes, taken, target = collections.Counter(), collections.Counter(), {}
     for r in rows:
@@ -253,6 +283,7 @@ def test_mix_meets_its_targets(docs, nothing):
         assert 0 <= r.taken <= 3 * r["size"] and r.taken == r.copies * r["size"]
     assert sum(target.values()) == pytest.approx(sum(sizes.values()))
     largest = {s: max(r["size"] for r in rows if r.source == s) for s in sizes}
+    assert got_columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
     assert all(target[s] <= 3 * sizes[s] + 1e-6 and abs(taken[s] - target[s]) <= largest[s] for s in sizes)
     assert {(r.doc_id, r["size"], r.taken) for r in rows} == {(r.doc_id, r["size"], r.taken) for r in mix_sources(docs.repartition(2), [5, 2, 1]).collect()}
     repeated = repeat_documents(docs, [5, 2, 1])
@@ -260,6 +291,16 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mix_sources(nothing, [5, 2, 1]).count() == 0 and repeat_documents(nothing, [5, 2, 1]).count() == 0
 
 
+def test_short_documents_make_up_for_a_long_one(spark):
+    rows = [(k, "w " * (1 + k * k % 97), f"s{k % 3}") for k in range(600)] + [(1000 + k, "w " * 9000, f"s{k}") for k in range(3)]
+    taken, target = collections.Counter(), {}
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), [5, 2, 1]).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        assert 0 <= r.copies <= 3
+    assert all(abs(taken[s] - target[s]) <= 0.002 * target[s] for s in target)
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = random.Random(4)
     rows = [(k, [rng.gauss(0, 1) for _ in range(8)]) for k in range(300)]
