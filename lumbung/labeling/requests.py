@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def instructions(language: str = "Indonesian", max_words: int = 5) -> str:
     """The instruction text that precedes every payload."""
     return (
-        f"You tag purchasing records. The payload holds raw_values; give each one tags in {language}.\n\n"
-        "Tags:\n"
+        f"You label purchasing records. The payload holds raw_values; give each one labels in {language}.\n\n"
+        "Labels:\n"
         f"* name the thing bought, in no more than {max_words} words, as narrowly as the text allows;\n"
-        "* two spellings of one thing share a tag, but two kinds of thing never do;\n"
-        "* a text such as 'kertas dan tinta' buys two things and has two tags.\n\n"
+        "* two spellings of one thing share a label, but two kinds of thing never do;\n"
+        "* a text such as 'kertas dan tinta' buys two things and has two labels.\n\n"
         "Answer:\n"
         "* a single JSON object shaped like required_output_schema, and nothing before or after it;\n"
         "* one mapping for each of the raw_values, whose raw_value is the unchanged text;\n"
