@@ -14,9 +14,11 @@ around equal anchors finds every repeat without sorting all suffixes at once:
    the left is a maximal repeat, with all its occurrences; the others only
    repeat part of a longer one.
 
-An anchor with very many different stretches (the edge of a passage that a large
-share of the corpus holds) is split by passage and settled with a minimum per
-passage, which Spark combines before the shuffle.
+An anchor may have more stretches than one array should hold: the edge of a passage
+that a large share of the corpus has. Its passages are then told apart by how far into
+them the anchor lies. Each half of these distances shares more bytes around the anchor,
+and only passages that agree in those can be equal. Equal parts are settled as in step
+1, and parts are halved again until each group fits.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from lumbung.llm.packs import Packing, partitions, runs
 from lumbung.llm.tokens import mix, text_pieces
+from lumbung.operators.joins import find_hot_keys, lookup_join
 from lumbung.session import materialize
 
 LENGTH, ANCHOR = 100, 32
@@ -244,23 +247,49 @@ def _array_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "start", "end"])
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every passage of a stretch on its own."""
+def _halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part cut in two by how far into its passages the anchor lies (``low`` up to, not including, ``high``).
+
+    All passages of a half hold the same number of bytes before and behind the anchor at least;
+    these bytes make the new group. ``part`` is a digest of the half itself.
+    """
     for batch in batches:
-        doc, start, passage = [], [], []
-        for d, s, data in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "bytes")), strict=True):
-            n = len(data) - LENGTH + 1
-            doc += [d] * n
-            start += range(s, s + n)
-            passage += [data[k : k + LENGTH] for k in range(n)]
-        yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(passage, pa.binary())], ["doc_id", "start", "passage"])
+        rows = []
+        for doc, start, data, low, high in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "bytes", "low", "high")), strict=True):
+            grams = _grams(np.frombuffer(data[:LENGTH], np.uint8))[0]
+            anchor = int(np.argmin(grams & ~np.uint64(0xFFFFF)))
+            middle = (low + high) // 2
+            for a, b in ((low, middle), (middle, high)):
+                first, last = max(0, anchor - b + 1), min(len(data) - LENGTH, anchor - a)
+                if first <= last:
+                    half, span = data[first : last + LENGTH], bytes((a, b))
+                    shared = data[anchor - a : anchor - b + 1 + LENGTH]
+                    group = int.from_bytes(hashlib.blake2b(shared + span, digest_size=8).digest(), "big", signed=True)
+                    rows.append((doc, start + first, group, half, a, b, hashlib.blake2b(half + span, digest_size=16).digest()))
+        columns = list(zip(*rows, strict=True)) or [()] * 7
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "start", "anchor", "bytes", "low", "high", "part"])
+
+
+def _split_wide(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Halves of the parts of wide groups: those that repeat an earlier one, and one of each other with the new size of its group."""
+    halves = materialize(wide.mapInArrow(_halve, "doc_id long, start int, anchor long, bytes binary, low int, high int, part binary"))
+    place = F.struct("doc_id", "start")
+    firsts = halves.groupBy(F.col("part").alias("_part")).agg(F.min(place).alias("first"))
+    # A part that a large share of the corpus holds is looked up in several tasks; so is a large group.
+    placed = lookup_join(halves, "part", firsts, "_part", "inner", find_hot_keys(halves, "part"))
+    repeated = placed.where(place > F.col("first")).select("doc_id", "start", (F.col("start") + F.octet_length("bytes")).alias("end"))
+    kept = materialize(placed.where(place == F.col("first")).dropDuplicates(["part"]).drop("part", "first"))
+    sizes = kept.groupBy(F.col("anchor").alias("_anchor")).agg(F.count("*").alias("kinds"))
+    return repeated, materialize(lookup_join(kept, "anchor", sizes, "_anchor", "inner", find_hot_keys(kept, "anchor")).where("kinds > 1"))
 
 
-def repeated_spans(docs: DataFrame, squeezed: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, squeezed: DataFrame, widest: int = WIDE_ANCHOR) -> DataFrame:
     """(doc_id, start, end): byte ranges of ``docs`` (doc_id, text) that occur earlier; ranges may overlap.
 
     Earlier means a smaller doc_id, or the same document and a smaller start.
-    ``squeezed`` has the same texts compressed (doc_id, data).
+    ``squeezed`` has the same texts compressed (doc_id, data). Groups of more than
+    ``widest`` different stretches are split before they go into a suffix array.
     """
     parts = partitions(docs)
     texts = docs.where("doc_id is not null and octet_length(text) >= 100").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -268,13 +297,14 @@ def repeated_spans(docs: DataFrame, squeezed: DataFrame) -> DataFrame:
     met = materialize(met)
     places = met.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "anchor", "kinds")).alias("places"))
     stretches = materialize(squeezed.join(places, "doc_id").mapInArrow(_cut, "doc_id long, start int, anchor long, kinds long, bytes binary"))
-    narrow = stretches.where(F.col("kinds") <= WIDE_ANCHOR).select("doc_id", "start", "anchor", "bytes")
-    by_array = narrow.repartition(parts, "anchor").mapInArrow(_array_scan, "doc_id long, start int, end int")
-    passages = stretches.where(F.col("kinds") > WIDE_ANCHOR).mapInArrow(_passages, "doc_id long, start int, passage binary")
-    place = F.struct("doc_id", "start")
-    earliest = passages.groupBy("passage").agg(F.min(place).alias("place"), F.count("*").alias("times")).where("times > 1").drop("times")
-    by_passage = passages.join(earliest, "passage").where(place > F.col("place")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return met.where("anchor is null").select("doc_id", "start", "end").unionAll(by_array).unionAll(by_passage)
+    columns = ["doc_id", "start", "anchor", "bytes"]
+    small, found = stretches.where(F.col("kinds") <= widest).select(columns), met.where("anchor is null").select("doc_id", "start", "end")
+    wide = stretches.where(F.col("kinds") > widest).select("*", F.lit(0).alias("low"), F.lit(LENGTH - ANCHOR + 1).alias("high"))
+    while not wide.isEmpty():
+        repeated, groups = _split_wide(wide)
+        found, small = found.unionAll(repeated), small.unionAll(groups.where(F.col("kinds") <= widest).select(columns))
+        wide = groups.where(F.col("kinds") > widest)
+    return found.unionAll(small.repartition(parts, "anchor").mapInArrow(_array_scan, "doc_id long, start int, end int"))
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,16 +329,17 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def strip_repeats(docs: DataFrame) -> DataFrame:
+def strip_repeats(docs: DataFrame, widest: int = WIDE_ANCHOR) -> DataFrame:
     """``docs`` (doc_id, text) without the bytes of any 100-byte passage that occurs earlier.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 and kept, the bytes that stay; a cut can fall inside a UTF-8
     character. A null text is empty. Rows without a doc_id stay whole and are no
     earlier occurrence for others. Rows that share a doc_id are one document in
-    this order; what is removed from one is removed from each.
+    this order; what is removed from one is removed from each. ``widest`` bounds the
+    stretches that are compared in one suffix array, not the result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     squeezed = texts.mapInArrow(_squeeze, "doc_id long, data binary")
-    spans = repeated_spans(texts, squeezed).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(texts, squeezed, widest).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return squeezed.join(spans, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

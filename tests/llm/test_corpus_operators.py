@@ -104,9 +104,10 @@ def test_similar_texts_match_all_pairs(docs, nothing, width, num):
     assert similar_components(nothing).count() == 0
 
 
-def test_repeats_are_removed_byte_for_byte(docs, nothing):
+def stripped(rows: list[tuple]) -> dict[int, tuple]:
+    """n_bytes, n_removed, n_spans, digest and bytes kept of each document, byte by byte."""
     seen, expected = set(), {}
-    for doc, text, *_ in sorted({r[:2] for r in corpus() if r[0] is not None}, key=lambda r: r[0]):
+    for doc, text, *_ in sorted({r[:2] for r in rows if r[0] is not None}, key=lambda r: r[0]):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
@@ -115,13 +116,32 @@ def test_repeats_are_removed_byte_for_byte(docs, nothing):
             seen.add(data[i : i + 100])
         kept = bytes(x for x, g in zip(data, gone, strict=True) if not g)
         expected[doc] = (len(data), sum(gone), len(re.findall(rb"\x01+", gone)), hashlib.sha256(kept).hexdigest(), kept)
-    got = strip_repeats(docs).collect()
+    return expected
+
+
+@pytest.mark.parametrize("widest", [2000, 1, 3])
+def test_repeats_are_removed_byte_for_byte(docs, nothing, widest):
+    expected = stripped(corpus())
+    got = strip_repeats(docs, widest).collect()
     assert len(got) == len(corpus())
     assert all(tuple(r[1:5]) + (bytes(r.kept),) == expected[r.doc_id] for r in got if r.doc_id is not None)
     assert [r.n_removed for r in got if r.doc_id is None] == [0]
     assert strip_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("widest", [2000, 5])
+def test_a_passage_that_most_documents_hold(spark, widest):
+    """Its edges stand next to other words in every document, so their anchors have hundreds of stretches."""
+    rng = random.Random(21)
+    passage, twin = " ".join(words(rng, 60)), " ".join(words(rng, 30))
+    rows = []
+    for k in range(400):
+        around = ["".join(rng.choices("ab ", k=rng.choice([1, 3, 9, 40, 150]))) for _ in range(3)]
+        rows.append((k * 7 % 400, around[0] + passage[k % 3 :] + around[1] + (twin if k % 2 else "") + around[2]))
+    got = strip_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), widest).collect()
+    assert {r.doc_id: (*r[1:5], bytes(r.kept)) for r in got} == stripped(rows)
+
+
 def test_maximal_repeats_have_all_occurrences():
     shared = bytes(range(100, 180))
     found = {(n, frozenset(places)) for n, places in maximal_repeats([b"q" * 10 + shared, shared + b"w", b"q" * 10 + shared[:50]], least=40)}
