@@ -6,7 +6,7 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions.text import strip_ws, text_key
@@ -17,8 +17,10 @@ from lumbung.operators import receipts as RC
 from lumbung.operators import replies as R
 from lumbung.operators.joins import dead_letters, find_hot_keys, lookup_join
 from lumbung.plans.enrich import SUFFIX
+from lumbung.plans.export import export_rows
 from lumbung.functions.text import label_text
-from lumbung.session import scratch_path, written
+from lumbung.session import materialize, scratch_path, written
+from lumbung.sinks.http import AcceptingTransport
 from lumbung.sources.keyed import KeyedTable, ranges
 from lumbung.sources.tables import read_table, source_records
 
@@ -155,6 +157,37 @@ def current_event_records(spark, root: str, folder: str | None = None) -> DataFr
     return table.read()
 
 
+def relabelled_events(events: DataFrame, entries: DataFrame) -> DataFrame:
+    """Events whose labels differ from those known when their newest delivery came in.
+
+    ``entries`` are dictionary entries of one column. A value has an entry for each run that
+    labelled it, so its versions fit in one row. Labels that changed and changed back give no row.
+    """
+    newest = F.max_by(F.struct("raw_value", "received_at"), F.struct("received_at", "raw_value")).alias("_newest")
+    current = events.groupBy("source_event_id").agg(newest).select("source_event_id", "_newest.*")
+    keyed = materialize(current.withColumn("_key", text_key("raw_value")))
+    version = F.struct("labelled_at", "batch_index", "entry_id", "labels")
+    versions = entries.groupBy(F.col("raw_value").alias("_lookup")).agg(F.array_sort(F.collect_list(version)).alias("_versions"))
+    joined = lookup_join(keyed, "_key", versions, "_lookup", hot=find_hot_keys(keyed, "_key"))
+
+    def latest(found: Column) -> Column:
+        return F.coalesce(F.try_element_at(found, F.lit(-1))["labels"], F.array().cast("array<string>"))
+
+    then = F.filter("_versions", lambda v: v["labelled_at"] <= F.col("received_at"))
+    both = joined.select("source_event_id", "raw_value", latest(then).alias("delivered_labels"), latest(F.col("_versions")).alias("current_labels"))
+    return both.where("delivered_labels <> current_labels")
+
+
+def resent_relabelled_events(spark, root: str) -> DataFrame:
+    """Staged events whose labels changed since they were delivered, posted again with their new labels."""
+    entries = _entries(spark, root).where("column_name = 'raw_value'")
+    changed = materialize(relabelled_events(read_table(spark, root, "event_staging"), entries))
+    columns = ["source_event_id", "raw_value", "current_labels"]
+    totals = export_rows(changed, columns, base_url="http://localhost", transport=AcceptingTransport())
+    print(f"relabelled events: {totals}")
+    return changed
+
+
 # Replies ------------------------------------------------------------------------------------
 
 

@@ -86,6 +86,25 @@ def test_each_event_has_its_newest_delivery(spark, tables_dir, tmp_path, folder)
     assert rows(table.read()) == expected
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_events_with_changed_labels_are_sent_again(spark, tables_dir, folder):
+    root = f"{tables_dir}/{folder}"
+    versions = defaultdict(list)
+    for value, at, labels in duckdb.sql(f"select raw_value, labelled_at, labels from '{root}/label_dictionary.parquet' where column_name = 'raw_value' order by labelled_at, batch_index, entry_id").fetchall():
+        versions[value].append((at, labels))
+    newest: dict = {}
+    for event, value, at in duckdb.sql(f"select source_event_id, raw_value, received_at from '{root}/event_staging.parquet'").fetchall():
+        newest[event] = max(newest.get(event, (datetime.datetime.min, False, "")), (at, value is not None, value or ""))
+    expected = {}
+    for event, (received, some, value) in newest.items():
+        known = versions.get(value.strip(WHITESPACE), [])
+        then, now = next((x for at, x in reversed(known) if at <= received), []), known[-1][1] if known else []
+        if then != now:
+            expected[event] = (value if some else None, then, now)
+    got = stored.resent_relabelled_events(spark, root).collect()
+    assert {r.source_event_id: tuple(r)[1:] for r in got} == expected and len(got) == len(expected) > 0
+
+
 def plain_names(entries: dict) -> dict:
     def category(label):
         return re.sub(f"[{re.escape(WHITESPACE)}]+", " ", label).lower()
