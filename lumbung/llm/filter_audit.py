@@ -4,8 +4,8 @@ The corpus is read as a stream that ends with the files present now. Whether a
 text is a copy depends on all documents, so a verdict may change while files
 arrive: keyed state holds the smallest doc_id of every distinct text, and when a
 smaller one comes, the counts under the old verdict are retracted and added again
-under the new one. The stream only keeps counters per part and set of failed
-filters; all orders of the filters are worked out from those.
+under the new one. The changes add up to counts per part and set of failed filters,
+from which all orders of the filters are worked out.
 """
 
 from __future__ import annotations
