@@ -13,7 +13,7 @@ from lumbung.llm.neighbours import nearest
 from lumbung.llm.ngram_join import similar_components
 from lumbung.llm.repeats import strip_repeats
 from lumbung.llm.secrets import scan_secrets
-from lumbung.llm.sharding import shard_of, shuffle_into_shards
+from lumbung.llm.sharding import shard_of, write_shards
 from lumbung.llm.simhash import simhash_components
 from lumbung.llm.toxicity import grade_toxicity
 from lumbung.llm.url_rules import judge_urls
@@ -48,12 +48,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in 40 shuffled shards, and its shard if there were one more."""
+    """Write all documents into 40 shuffled shards; returns each one's place there, and its shard if there were one more."""
+    path = scratch_path(spark, "shards")
+    write_shards(table(spark, folder, "documents"), path, 40)
+    stored = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(path)
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("key").alias("law")
+    return stored.select(
+        "doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", "slot", shard_of(F.col("doc_id"), 41).alias("grown_shard"),
     )
-    return shuffle_into_shards(rows, 40).withColumn("grown_shard", shard_of(F.col("doc_id"), 41))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,14 +28,15 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.array_max(drawn)["s"].cast("int")
 
 
-def _shuffle_bucket(seed: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _shuffle_bucket(seed: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     """Fisher-Yates over one bucket; rows are put in a fixed order first, so a retried task repeats it."""
 
-    def run(key: tuple, bucket: pa.Table) -> pa.Table:
-        fixed = bucket.select(["_row_hash"]).append_column("i", pa.array(np.arange(len(bucket))))
-        order = fixed.sort_by([("_row_hash", "ascending"), ("i", "ascending")]).column("i").to_numpy()
+    def run(key: tuple, bucket: pa.Table, offset: pa.Table) -> pa.Table:
+        fixed = bucket.select(["hash"]).append_column("i", pa.array(np.arange(len(bucket))))
+        order = fixed.sort_by([("hash", "ascending"), ("i", "ascending")]).column("i").to_numpy()
         order = order[np.random.default_rng([seed, key[0].as_py(), key[1].as_py()]).permutation(len(bucket))]
-        return bucket.take(order).append_column("_at", pa.array(np.arange(len(bucket)), pa.int64()))
+        slot = offset.column("before")[0].as_py() + np.arange(len(bucket))
+        return bucket.select(["row", "shard"]).take(order).append_column("slot", pa.array(slot, pa.int64()))
 
     return run
 
@@ -43,8 +44,9 @@ def _shuffle_bucket(seed: int) -> Callable[[tuple, pa.Table], pa.Table]:
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, key: str = "doc_id") -> DataFrame:
     """``docs`` with two more columns: shard, and slot, the row's place in it from 0 without gaps.
 
-    Null keys share a shard. Equal rows are interchangeable. Columns of these
-    two names in ``docs`` are replaced. An empty table stays empty.
+    Whole rows are moved once, into buckets that fit a task. Null keys share a
+    shard. Equal rows are interchangeable. Columns named shard or slot in
+    ``docs`` are replaced; any other name is kept. An empty table stays empty.
     """
     docs = docs.drop("shard", "slot")
     strings = [f.name for f in docs.schema.fields if f.dataType.typeName() in ("string", "binary")]
@@ -52,18 +54,18 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, key: str =
     total = docs.select(F.sum(width)).first()[0] or 0
     buckets = 1 + total // (shards * BUCKET_BYTES)
     plain = [F.col(f"`{f.name}`") for f in docs.schema.fields if "map" not in f.dataType.simpleString()]
-    dealt = docs.withColumns({"shard": shard_of(F.col(key), shards), "_row_hash": F.xxhash64(*plain, F.lit(seed))})
-    dealt = dealt.withColumn("_bucket", F.pmod("_row_hash", F.lit(buckets)))
-    counts = dealt.groupBy("shard", "_bucket").agg(F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = materialize(counts.select(F.col("shard").alias("_s"), F.col("_bucket").alias("_b"), before.alias("_before")))
-    out = StructType([*dealt.schema.fields, StructField("_at", LongType())])
-    shuffled = dealt.groupBy("shard", "_bucket").applyInArrow(_shuffle_bucket(seed), out)
-    placed = shuffled.join(offsets, (F.col("shard") == F.col("_s")) & (F.col("_bucket") == F.col("_b")))
-    return placed.withColumn("slot", F.col("_before") + F.col("_at")).select(*docs.columns, "shard", "slot")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    dealt = docs.select(whole.alias("row"), shard_of(F.col(key), shards).alias("shard"), F.xxhash64(*plain, F.lit(seed)).alias("hash"))
+    dealt = dealt.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    counts = dealt.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = materialize(counts.select("shard", "bucket", before.alias("before")))
+    out = StructType([*dealt.select("row", "shard").schema.fields, StructField("slot", LongType())])
+    placed = dealt.groupBy("shard", "bucket").cogroup(offsets.groupBy("shard", "bucket")).applyInArrow(_shuffle_bucket(seed), out)
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 11) -> None:
     """Write the shuffled corpus to ``path``, one folder per shard, rows in slot order within each file."""
     placed = shuffle_into_shards(docs, shards, seed)
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -4,6 +4,10 @@ Urls that a host rule decides are the labelled examples. Spark's FP-growth finds
 combinations of url tokens that come with one verdict; rules below the support
 and confidence thresholds are pruned. A url meets the mined rules through an
 inverted index from token to rule, and the most confident complete match decides.
+
+Tokens come from all of a url: every host name, path part and query name.
+Tokens that always occur together are mined as one, so that a url with many
+parts of the same origin does not multiply the combinations.
 """
 
 from __future__ import annotations
@@ -39,12 +43,31 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def url_tokens(host: Column, path: Column) -> Column:
-    """At most six tokens: top-level, second and third host names from the right, first two path parts, path depth."""
-    names, parts = F.reverse(F.split(host, r"\.")), F.filter(F.split(path, "/"), lambda p: p != "")
-    tokens = [F.concat(F.lit(f"host{k}="), F.get(names, F.lit(k))) for k in range(3)]
-    tokens += [F.concat(F.lit(f"path{k}="), F.regexp_replace(F.get(parts, F.lit(k)), r"\d+", "0")) for k in range(2)]
-    return F.array_distinct(F.array_compact(F.array(*tokens, F.concat(F.lit("depth="), F.least(F.size(parts), F.lit(5)).cast("string")))))
+def url_tokens(url: Column) -> Column:
+    """Tokens of the whole url: host names counted from the right, path parts and query names with digits as 0, path depth."""
+    def named(kind: str, parts: Column) -> Column:
+        return F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.concat(F.lit(f"{kind}="), F.regexp_replace(p, r"[0-9]+", "0")))
+
+    hosts = F.transform(F.reverse(F.split(url_host(url), r"\.")), lambda name, k: F.concat(F.lit("host"), k.cast("string"), F.lit("="), name))
+    parts = F.split(url_path(url), "/")
+    asked = F.split(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), F.lit("")), "&")
+    depth = F.concat(F.lit("depth="), F.size(F.filter(parts, lambda p: p != "")).cast("string"))
+    names = F.transform(asked, lambda pair: F.substring_index(pair, "=", 1))
+    return F.array_distinct(F.concat(hosts, named("path", parts), named("query", names), F.array(depth)))
+
+
+def frequent_tokens(judged: DataFrame, support: float = SUPPORT) -> dict[str, str]:
+    """Each token of at least ``support`` of the rows of ``judged``, and the one that stands for it.
+
+    Tokens of exactly the same rows share one. At most (tokens a row) / ``support``
+    tokens can be this frequent, however many rows there are.
+    """
+    row = F.xxhash64("tokens")
+    spread = judged.select(F.explode("tokens").alias("token"), row.alias("row"))
+    counts = spread.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.pmod("row", F.lit(1 << 24))).alias("total"), F.bit_xor("row").alias("mark"))
+    found = counts.where(F.col("n") >= support * judged.count())
+    together = found.groupBy("n", "total", "mark").agg(F.collect_list("token").alias("tokens"))
+    return {token: min(r.tokens) for r in together.collect() for token in r.tokens}
 
 
 def mine_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
@@ -69,14 +92,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
     ``://`` have an empty host and path. Equal urls are judged once.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    read = pages.select("page_id", host.alias("host"), path.alias("path"))
+    read = pages.select("page_id", host.alias("host"), path.alias("path"), url_tokens(F.col("url")).alias("tokens"))
     given = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     read = read.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    read = read.withColumns({"given": F.when(F.col("rule").isNotNull(), given[F.col("rule")]), "tokens": url_tokens(F.col("host"), F.col("path"))})
+    read = read.withColumn("given", F.when(F.col("rule").isNotNull(), given[F.col("rule")]))
     judged = read.where("given is not null").select("tokens", F.col("given").alias("verdict"))
-    unsure = read.where("given is null").select("tokens").distinct()
     if judged.isEmpty():
         return read.select("page_id", "host", "path", "rule", F.coalesce("given", F.lit(default)).alias("verdict"))
+    stands = frequent_tokens(judged)
+    meaning = F.create_map(*(F.lit(x) for pair in stands.items() for x in pair)) if stands else F.lit(None).cast("map<string,string>")
+    telling = F.array_sort(F.array_distinct(F.array_compact(F.transform("tokens", lambda t: F.element_at(meaning, t)))))
+    read, judged = read.withColumn("tokens", F.coalesce(telling, F.array())), judged.withColumn("tokens", telling)
+    unsure = read.where("given is null").select("tokens").distinct()
     mined = mine_rules(judged)
     index = mined.select(F.explode("tokens").alias("token"), F.size("tokens").alias("needs"), "rule_id", "verdict", "confidence", "support")
     met = (

@@ -233,6 +233,22 @@ def test_host_rules_then_mined_rules(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+@pytest.mark.parametrize("url", ["http://shop.{0}/a/b/c/{1}/{2}", "http://shop.{0}/a?id={2}&{1}=1", "http://{1}.x.y.z.{0}/a/{2}"])
+def test_any_part_of_a_url_can_decide(spark, url):
+    rules = {"bad.net/": "block", "good.net/": "allow"}
+    rows = [(k, url.format(*(("bad.net", "spam") if k % 2 else ("good.net", "news")), k)) for k in range(200)]
+    rows += [(1000, url.format("other.org", "spam", 7)), (1001, url.format("other.org", "news", 7))]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert (got[1000], got[1001]) == ("block", "allow")
+
+
+def test_many_parts_that_occur_together_are_one(spark):
+    names = "&".join(f"q{chr(97 + k)}=1" for k in range(26))
+    rows = [(k, f"http://{'bad' if k % 2 else 'good'}.net/x?{names if k % 2 else ''}") for k in range(50)] + [(99, f"http://other.org/x?{names}")]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), {"bad.net/": "block", "good.net/": "allow"})
+    assert got.where("page_id = 99").first().verdict == "block"
+
+
 def test_secret_forms_and_novel_strings(docs, nothing):
     text = 'é Password: "abc" api_key=abcdef12 AKIA' + "Z9" * 10 + " " + "0123456789ab" * 2 + " secret=token:abcdef"
     kinds = [(k, text[s:e]) for s, e, k in find_secrets(text) if k != "novel"]
@@ -345,4 +361,15 @@ def test_shards_are_gapless_repeatable_and_written(spark, docs, nothing, tmp_pat
     assert all(grown[r.doc_id] in (r.shard, 4) for r in rows)
     write_shards(docs, str(tmp_path / "shards"), 4)
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(corpus())
+    for part in (tmp_path / "shards").glob("*/*.parquet"):
+        slots = [r.slot for r in spark.read.parquet(str(part)).collect()]
+        assert slots == sorted(slots)
     assert shuffle_into_shards(nothing, 4).count() == 0
+
+
+def test_sharding_keeps_columns_of_any_name(spark):
+    rows = [(k, f"text {k}", k, k, {"a": k}, -1) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, `before.hash` int, bucket map<string,int>, slot int")
+    placed = shuffle_into_shards(docs, 3)
+    assert placed.columns == ["doc_id", "text", "row", "before.hash", "bucket", "shard", "slot"]
+    assert sorted(tuple(r)[:5] for r in placed.collect()) == [r[:5] for r in rows]
