@@ -10,12 +10,13 @@ import re
 import string
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lumbung.llm.components import connected_components
 from lumbung.llm.decontamination import benchmark_leaks, drop_leaks
-from lumbung.llm.language_model import score_texts
+from lumbung.llm.language_model import own_words, score_texts, train_model
 from lumbung.llm.mixing import mix_sources, repeat_documents
 from lumbung.llm.neighbours import nearest
 from lumbung.llm.ngram_join import keep_one_of_each, similar_components
@@ -169,6 +170,16 @@ def test_language_model_counts_and_beats_word_frequencies(spark, nothing):
     assert score_texts(nothing).count() == 0
 
 
+def test_language_model_grows_and_its_chances_add_up_to_one(spark, docs):
+    rng = np.random.default_rng(4)
+    texts = [(k, " ".join(f"w{x}" for x in rng.zipf(1.2, 4000) % 6000)) for k in range(120)]
+    model = train_model(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    units = np.arange(len(model.norms))
+    assert 1000 < model.known.own == own_words(model.known.total) < own_words(4 * model.known.total)
+    for before in (0, 999, 1000, model.known.own - 1, model.known.own + 5):
+        assert (10.0 ** model.chance(np.full(len(units), before), units)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, docs, nothing):
     rng = random.Random(9)
     items = [" ".join(words(rng, 30)) for _ in range(5)]
