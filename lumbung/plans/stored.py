@@ -16,6 +16,7 @@ from lumbung.operators import dictionary as D
 from lumbung.operators import receipts as RC
 from lumbung.operators import replies as R
 from lumbung.operators.joins import dead_letters, find_hot_keys, lookup_join
+from lumbung.operators.prediction import predict_labels
 from lumbung.plans.enrich import SUFFIX
 from lumbung.plans.export import export_rows
 from lumbung.functions.text import label_text
@@ -111,6 +112,13 @@ def new_values_to_label(spark, root: str, batch_size: int = 100, labeller=None,
     return new
 
 
+def predicted_labels(spark, root: str) -> DataFrame:
+    """Labels for staged keys that the stored dictionary lacks, learned from its entries instead of asked of the model."""
+    known = D.column_dictionary(_entries(spark, root), "raw_value")
+    staged = read_table(spark, root, "event_staging").select(text_key("raw_value").alias("raw_value")).where("raw_value is not null")
+    return predict_labels(staged.distinct().join(known, "raw_value", "left_anti"), known)
+
+
 def upserted_dictionary(spark, root: str, folder: str | None = None) -> DataFrame:
     """The dictionary table under ``folder`` with the stored entries and the mappings of accepted replies upserted."""
     table = _dictionary(spark, root, folder)
