@@ -18,13 +18,12 @@ LIKELY = 0.5
 
 def phrases(value: Column) -> Column:
     """Distinct lower-cased phrases of one to four words."""
-    words = F.filter(F.split(F.lower(value), r"\s+"), lambda w: w != "")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
-
-    def of(length: int) -> Column:
-        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " "))
+    def of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
+        return F.flatten(F.transform(starts, lambda at: F.array(*(F.array_join(F.slice(words, at, n), " ") for n in range(1, LONGEST_PHRASE + 1)))))
 
-    return F.array_distinct(F.concat(*(of(length) for length in range(1, LONGEST_PHRASE + 1))))
+    words = F.filter(F.split(F.lower(value), r"\s+"), lambda w: w != "")
+    return F.array_distinct(F.flatten(F.transform(F.array(words), of)))  # the outer array splits each value once
 
 
 def learn_phrases(known: DataFrame) -> DataFrame:
