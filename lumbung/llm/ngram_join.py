@@ -8,9 +8,15 @@ it is a few times wider than a prefix, so prefixes rarely leave it.
 
 N-grams of frequency one come first and match nothing, so a text with enough
 of them has no partner and leaves the join before any text is moved. What is
-left is joined on its prefix n-grams into blocks of possible partners; within
-a block every pair that survives the length, positional and suffix filters and
-is not yet linked through others is compared once, on the full sets.
+left is joined on its prefix n-grams, still without texts: the sets that look up
+one n-gram meet there, and the length, positional and suffix filters say which
+pairs may reach the threshold. The suffix filter bounds the overlap of two sets
+by how many n-grams each has in every 64th of the hash range. An n-gram that
+very many sets look up is dealt to tiles, so no task gets all of them.
+
+Only texts with such a partner are moved. Those that partners connect form a
+block, in which every pair that is not yet linked through others is compared
+once, on the full sets.
 """
 
 from __future__ import annotations
@@ -25,11 +31,13 @@ from pyspark.sql import functions as F
 from lumbung.llm.components import connected_components
 from lumbung.llm.packs import Packing, partitions, runs
 from lumbung.llm.tokens import mix, shingle_sets, text_pieces
-from lumbung.session import materialize
+from lumbung.session import materialize, written
 
 COUNTED = Packing({"doc": "i8", "digest": "u8", "size": "i4", "inside": "i4"}, {"gram": "u8"})
 REPEATED = Packing({"doc": "i8", "digest": "u8", "size": "i4", "inside": "i4"}, {"gram": "u8", "count": "i4"})
 BLOCK_GRAMS = 2_000_000
+TILE_SETS = 8_192
+DESCRIBED = ["doc_id", "n_shingles", "digest_a", "digest_b", "spread"]
 
 
 def prefix_length(size: np.ndarray, num: int, den: int) -> np.ndarray:
@@ -41,17 +49,23 @@ def _digest(own: np.ndarray) -> int:
     return int(mix(own).sum()) if len(own) else 0
 
 
+def _spread(own: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set lie in each 64th of the hash range."""
+    return np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64)
+
+
 def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second = [], [], []
+            sizes, first, second, spread = [], [], [], []
             for _, _, data, offsets in text_pieces(batch.column("text")):
                 for own in shingle_sets(data, offsets, width):
                     sizes.append(len(own))
                     first.append(_digest(own))
                     second.append(int(mix(own ^ np.uint64(0x5BD1E995)).sum()) if len(own) else 0)
+                    spread.append(np.minimum(_spread(own), 255).astype(np.uint8).tobytes())
             digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), *digests], ["doc_id", "n_shingles", "digest_a", "digest_b"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), *digests, pa.array(spread, pa.binary())], DESCRIBED)
 
     return run
 
@@ -126,6 +140,83 @@ def _prefixes(width: int, num: int, den: int) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
+def _partners(rows: dict[str, np.ndarray], num: int, den: int) -> pa.RecordBatch:
+    """Connect the sets that pass the filters in whole tiles; a tile's rows are neighbours, ordered by size."""
+    size, part = rows["size"], rows["part"]
+    cuts = runs(rows["gram"], rows["i"], rows["j"])
+    end = np.repeat(cuts[1:], np.diff(cuts))
+    nodes, at = np.unique(rows["node"], return_inverse=True)
+    # 255 stands for that many or more, of which the set's size is a safe bound.
+    spread = np.where(rows["spread"] == 255, size[:, None], rows["spread"])
+    root, step, left = np.arange(len(nodes)), 1, np.arange(len(size))
+    while len(left):
+        left = left[left + step < end[left]]
+        left = left[size[left] * den >= num * size[left + step]]
+        x, y = left, left + step
+        new = (root[at[x]] != root[at[y]]) & ((rows["i"][x] == rows["j"][x]) | (part[x] != part[y]))
+        x, y = x[new], y[new]
+        need = -(-num * (size[x] + size[y]) // (num + den))
+        close = np.minimum(size[x] - rows["place"][x], size[y] - rows["place"][y]) >= need
+        x, y, need = x[close], y[close], need[close]
+        close = np.minimum(spread[x], spread[y]).sum(1) >= need
+        for a, b in np.unique(np.stack((root[at[x[close]]], root[at[y[close]]])), axis=1).T.tolist():
+            while root[a] != a:
+                a = root[a]
+            while root[b] != b:
+                b = root[b]
+            root[max(a, b)] = min(a, b)
+        while (root[root] != root).any():
+            root = root[root]
+        step += 1
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["a", "b"])
+
+
+def _meet(num: int, den: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Partners of sorted tiles; only the tile that a batch ends in is held back for the next one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}
+        for batch in batches:
+            rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names if name != "spread"}
+            rows["spread"] = np.frombuffer(b"".join(batch.column("spread").to_pylist()), np.uint8).reshape(-1, 64)
+            rows = {name: np.concatenate((held[name], x)) for name, x in rows.items()} if held else rows
+            whole = runs(rows["gram"], rows["i"], rows["j"])[-2] if len(rows["gram"]) else 0
+            if whole:
+                yield _partners({name: x[:whole] for name, x in rows.items()}, num, den)
+            held = {name: x[whole:] for name, x in rows.items()}
+        if held:
+            yield _partners(held, num, den)
+
+    return run
+
+
+def possible_partners(prefixes: DataFrame, num: int, den: int) -> DataFrame:
+    """Edges (a, b) that connect all sets of ``prefixes`` that may reach the threshold together.
+
+    Sets meet at each n-gram that both look up. A pair that others connect in
+    the same task needs no edge of its own, so a group of copies gets about one
+    edge for each of its sets and task, not one for each pair.
+    """
+    lists = prefixes.select("node", "size", "first", "spread", F.posexplode("prefix").alias("at", "gram"))
+    wide = written(
+        lists.groupBy("gram").count().where(F.col("count") > TILE_SETS).select("gram", F.ceil(F.col("count") / TILE_SETS).cast("int").alias("splits")),
+        "wide-ngrams",
+    )
+    splits = F.coalesce("splits", F.lit(1))
+    tiles = (
+        lists.join(wide, "gram", "left")
+        .withColumn("part", F.pmod(F.xxhash64("node"), splits).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), splits - 1)))
+        .select(
+            "gram", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+            "size", "node", "part", (F.col("first") + F.col("at")).alias("place"), "spread",
+        )
+    )
+    met = tiles.repartition("gram", "i", "j").sortWithinPartitions("gram", "i", "j", "size")
+    return met.mapInArrow(_meet(num, den), "a long, b long")
+
+
 def _link(width: int, num: int, den: int) -> Callable[[pa.Table], pa.Table]:
     """Compare the texts of one block; returns each linked node with the root of its tree."""
 
@@ -135,7 +226,7 @@ def _link(width: int, num: int, den: int) -> Callable[[pa.Table], pa.Table]:
         block, sets = block.take(right), [sets[k] for k in right]  # a repeated doc_id may have joined another text
         nodes = block.column("node").to_pylist()
         sizes = np.array([len(s) for s in sets], np.int64)
-        bins = np.stack([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64) for s in sets])
+        bins = np.stack([_spread(s) for s in sets])
         first, prefix = block.column("first").to_pylist(), block.column("prefix").to_pylist()
         part, cross = np.array(block.column("part").to_pylist()), block.column("i")[0] != block.column("j")[0]
         root = np.arange(len(nodes))
@@ -183,15 +274,14 @@ def similar_components(docs: DataFrame, width: int = 5, num: int = 80, den: int
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id is not null")
     parts = partitions(docs)
-    sets = materialize(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest_a long, digest_b long"))
+    sets = materialize(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest_a long, digest_b long, spread binary"))
     classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"))
     counted = known.mapInArrow(_scatter(width, num, den, 4 * parts), COUNTED.schema).repartition(parts, "bucket")
     repeated = counted.mapInArrow(_count(4 * parts), REPEATED.schema).repartition(parts, "bucket")
     prefixes = materialize(repeated.mapInArrow(_prefixes(width, num, den), "node long, digest long, size long, first int, prefix array<long>"))
 
-    lists = prefixes.select("node", F.explode("prefix").alias("gram"))
-    heads = lists.groupBy("gram").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    blocks = connected_components(lists.join(heads, "gram").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    spreads = sets.groupBy(F.col("doc_id").alias("node"), F.col("digest_a").alias("digest")).agg(F.first("spread").alias("spread"))
+    blocks = connected_components(possible_partners(prefixes.join(spreads, ["node", "digest"]), num, den))
 
     members = prefixes.join(blocks, "node")
     weights = members.groupBy("component").agg(F.sum("size").alias("weight"))
@@ -211,7 +301,7 @@ def similar_components(docs: DataFrame, width: int = 5, num: int = 80, den: int
     found = connected_components(links)
 
     classed = classes.join(found, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
-    joined = sets.join(classed, ["digest_a", "digest_b"], "left")
+    joined = sets.drop("spread").join(classed, ["digest_a", "digest_b"], "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
