@@ -143,3 +143,12 @@ def test_latest_labels_win_in_the_merged_dictionary(spark, log):
                 offer((r.column_name, value), (r.replied_at, 1, r.batch_index, r.reply_id), (labels, "reply", r.replied_at))
     got = {(g.column_name, g.raw_value): tuple(g)[2:] for g in stored.upserted_dictionary(spark, folder).collect()}
     assert got == {key: value for key, (_, value) in best.items()}
+
+
+@pytest.mark.parametrize("job", [
+    stored.outcomes_of_replies,
+])
+def test_a_reply_is_parsed_once_whatever_uses_its_verdict(spark, tables_dir, capsys, job):
+    job(spark, f"{tables_dir}/sf0.001").explain(extended=True)
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert plan.count("parseJson") == 2  # alone, and with another value behind
