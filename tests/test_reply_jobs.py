@@ -147,6 +147,7 @@ def test_latest_labels_win_in_the_merged_dictionary(spark, log):
 
 @pytest.mark.parametrize("job", [
     stored.outcomes_of_replies,
+    stored.accepted_reply_mappings,
 ])
 def test_a_reply_is_parsed_once_whatever_uses_its_verdict(spark, tables_dir, capsys, job):
     job(spark, f"{tables_dir}/sf0.001").explain(extended=True)
