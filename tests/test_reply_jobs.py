@@ -8,6 +8,8 @@ from collections import defaultdict
 import pytest
 from reply_rules import judge
 
+from lumbung.operators.dictionary import reply_versions
+from lumbung.operators.replies import accepted_mappings
 from lumbung.plans import stored
 from lumbung.sources.tables import read_table
 
@@ -148,6 +150,7 @@ def test_latest_labels_win_in_the_merged_dictionary(spark, log):
 @pytest.mark.parametrize("job", [
     stored.outcomes_of_replies,
     stored.accepted_reply_mappings,
+    lambda spark, root: reply_versions(accepted_mappings(read_table(spark, root, "model_replies"))),  # as upserted
 ])
 def test_a_reply_is_parsed_once_whatever_uses_its_verdict(spark, tables_dir, capsys, job):
     job(spark, f"{tables_dir}/sf0.001").explain(extended=True)
