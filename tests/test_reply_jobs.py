@@ -150,6 +150,7 @@ def test_latest_labels_win_in_the_merged_dictionary(spark, log):
 @pytest.mark.parametrize("job", [
     stored.outcomes_of_replies,
     stored.accepted_reply_mappings,
+    stored.values_not_requested,
     stored.values_left_out,
     lambda spark, root: reply_versions(accepted_mappings(read_table(spark, root, "model_replies"))),  # as upserted
 ])
