@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lumbung.operators.dictionary import column_dictionary
-from lumbung.operators.prediction import predict_labels
+from lumbung.operators.prediction import learn_phrases, predict_labels
 from lumbung.plans.stored import predicted_labels
 from lumbung.sources.tables import read_table
 
@@ -38,3 +38,11 @@ def test_only_staged_values_without_an_entry_are_labelled(spark, tables_dir):
     staged = {r.raw_value.strip() for r in read_table(spark, root, "event_staging").where("raw_value is not null").collect()} - {""}
     assert sorted(r.raw_value for r in rows) == sorted(staged - stored)
     assert all(r.labels and len(set(r.labels)) == len(r.labels) and 0 <= r.confidence_score <= 1 for r in rows)
+
+
+def test_phrases_are_dealt_out_as_short_keys(spark):
+    known = spark.createDataFrame([("red car", ["Car", "Red"]), ("old car", ["Car"]), ("car", ["CAR", None])], KNOWN)
+    learned = learn_phrases(known)
+    assert dict(learned.dtypes)["phrase"] == "bigint"
+    key = spark.range(1).select(F.xxhash64(F.lit("car"))).first()[0]
+    assert [[tuple(s) for s in r.signs] for r in learned.where(F.col("phrase") == key).collect()] == [[(0.75, "Car")]]
