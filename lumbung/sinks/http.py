@@ -206,7 +206,9 @@ def _in_waves(bodies: DataFrame, size: int) -> Iterator[DataFrame]:
     spark = bodies.sparkSession
     path = scratch_path(spark, "load")
     waves = bodies.withColumn("wave", F.floor((F.col("batch_index") - 1) / size))
-    waves.repartition("wave").write.partitionBy("wave").parquet(path)
+    # A wave may hold most of a load, so many tasks write it, each some stretches of batches.
+    stretch = F.floor((F.col("batch_index") - 1) / POSTS_PER_WAVE_AND_TASK)
+    waves.repartition("wave", stretch).write.partitionBy("wave").parquet(path)
     written = spark.read.schema(waves.schema).parquet(path)
     for row in written.select("wave").distinct().orderBy("wave").collect():
         yield written.where(F.col("wave") == row["wave"]).drop("wave")

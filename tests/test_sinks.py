@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from lumbung.sinks.files import (
     RECORD_COLUMNS,
@@ -22,7 +23,7 @@ from lumbung.sinks.files import (
     write_dead_letters,
     write_jsonl,
 )
-from lumbung.sinks.http import LoadFailed, batch_bodies, load_batches, normalize_columns, normalize_name, post_batches
+from lumbung.sinks.http import LoadFailed, _in_waves, batch_bodies, load_batches, normalize_columns, normalize_name, post_batches
 
 # Test transports are defined here, so they travel to the Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -141,3 +142,15 @@ def test_batch_bodies_hold_rows_in_id_order(spark):
     assert [r["id"] for d in decoded for r in d] == list(range(1, 26))
     assert set(decoded[0][0]) == {"id", "nilai_teks"}
     assert len({b["batch_key"] for b in bodies}) == 3
+
+
+def test_many_tasks_write_one_wave_of_batches(spark):
+    bodies = spark.range(1, 8001).select(F.col("id").alias("batch_index"), F.lit("{}").alias("body"))
+    merges = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merges, "false")  # tiny partitions would be joined
+    try:
+        (wave,) = _in_waves(bodies, 8000)
+    finally:
+        spark.conf.unset(merges)
+    assert wave.count() == 8000
+    assert len(wave.inputFiles()) > 1
