@@ -144,13 +144,14 @@ def test_batch_bodies_hold_rows_in_id_order(spark):
     assert len({b["batch_key"] for b in bodies}) == 3
 
 
-def test_many_tasks_write_one_wave_of_batches(spark):
+@pytest.mark.parametrize("size", [8000, 4000])
+def test_many_tasks_write_one_wave_of_batches(spark, size):
     bodies = spark.range(1, 8001).select(F.col("id").alias("batch_index"), F.lit("{}").alias("body"))
     merges = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(merges, "false")  # tiny partitions would be joined
     try:
-        (wave,) = _in_waves(bodies, 8000)
+        waves = list(_in_waves(bodies, size))
     finally:
         spark.conf.unset(merges)
-    assert wave.count() == 8000
-    assert len(wave.inputFiles()) > 1
+    assert [wave.count() for wave in waves] == [size] * (8000 // size)
+    assert all(wave.select(F.input_file_name()).distinct().count() > 1 for wave in waves)
