@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lumbung.llm import language_model
 from lumbung.llm.components import connected_components
 from lumbung.llm.decontamination import benchmark_leaks, drop_leaks
 from lumbung.llm.language_model import own_words, score_texts, train_model
@@ -180,6 +181,16 @@ def test_language_model_grows_and_its_chances_add_up_to_one(spark, docs):
         assert (10.0 ** model.chance(np.full(len(units), before), units)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_words_are_dealt_over_more_tasks_in_a_larger_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 20)
+    texts = [(k, f"word{k} after word{k + 1}") for k in range(100)]
+    scored = score_texts(spark.createDataFrame(texts, "doc_id long, text string"))
+    tasks = -(-scored.first().train_tokens // 20)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = re.findall(r"RepartitionByExpression \[bucket#\d+\], (\d+)", scored._jdf.queryExecution().analyzed().toString())
+    assert dealt == [str(tasks)] * 2
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, docs, nothing):
     rng = random.Random(9)
     items = [" ".join(words(rng, 30)) for _ in range(5)]
