@@ -147,14 +147,27 @@ def test_latest_labels_win_in_the_merged_dictionary(spark, log):
     assert got == {key: value for key, (_, value) in best.items()}
 
 
-@pytest.mark.parametrize("job", [
+reading_jobs = pytest.mark.parametrize("job", [
     stored.outcomes_of_replies,
     stored.accepted_reply_mappings,
     stored.values_not_requested,
     stored.values_left_out,
     lambda spark, root: reply_versions(accepted_mappings(read_table(spark, root, "model_replies"))),  # as upserted
 ])
+
+
+@reading_jobs
 def test_a_reply_is_parsed_once_whatever_uses_its_verdict(spark, tables_dir, capsys, job):
     job(spark, f"{tables_dir}/sf0.001").explain(extended=True)
     plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
     assert plan.count("parseJson") == 2  # alone, and with another value behind
+
+
+@reading_jobs
+def test_replies_are_read_by_as_many_tasks_as_the_session_allows(spark, tables_dir, capsys, job):
+    result = job(spark, f"{tables_dir}/sf0.001")
+    result.explain()
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    # Spark may merge the tasks of its own shuffles, not of one with a given number.
+    assert "Exchange hashpartitioning(reply_id" in (plan := capsys.readouterr().out)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
