@@ -43,6 +43,13 @@ MADE_UP = [
     '{"raw_value": "Pengadaan Laptop", "labels": ["B"]}, {"raw_value": "Lain", "labels": ["C"]}]}',
     '{"column_description": "Kategori", "column_description": "Lagi", "mappings": '
     '[{"raw_value": "Jasa Survei", "labels": ["A"]}, {"raw_value": "Pengadaan Laptop", "labels": ["B"]}]}',
+    # Text that closes the array it is read in, and mappings that only together have every part.
+    '{"column_description": "Kategori", "mappings": [{"raw_value": "Jasa Survei", "labels": ["A"]}]}, null] {}',
+    '{"column_description": "null", "mappings": [{"raw_value": "Jasa Survei", "labels": ["null"]}, {"raw_value": "Pengadaan Laptop", "labels": ["B"]}]}',
+    '{"column_description": "Kategori", "mappings": [{"raw_value": "Jasa Survei", "labels": ["A"]}, {"raw_value": "Pengadaan Laptop", "labels": []}]}',
+    '{"column_description": "Kategori", "mappings": [{"raw_value": "Jasa Survei", "labels": ["A"]}, {"labels": ["B"]}]}',
+    '{"column_description": "Kategori", "mappings": [{"raw_value": "Jasa Survei", "labels": ["A"]}, null]}',
+    '{"column_description": "Kategori", "mappings": [{"raw_value": "Jasa Survei", "labels": ["satu\u3000dua\u00a0tiga é lima \u200b"]}]}',
 ]
 
 

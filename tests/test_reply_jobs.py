@@ -171,3 +171,10 @@ def test_replies_are_read_by_as_many_tasks_as_the_session_allows(spark, tables_d
     # Spark may merge the tasks of its own shuffles, not of one with a given number.
     assert "Exchange hashpartitioning(reply_id" in (plan := capsys.readouterr().out)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+@reading_jobs
+def test_mappings_of_one_shape_are_read_in_one_go(spark, tables_dir, capsys, job):
+    job(spark, f"{tables_dir}/sf0.001").explain(extended=True)
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    assert "ArrayType(StructType(StructField(raw_value" in plan
