@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from lumbung.functions.text import WORD_PATTERN, has_more_words, word_count
 from lumbung.operators.replies import judge_replies, validate_responses
 from lumbung.sources.tables import read_table
 from reply_rules import judge
@@ -87,3 +88,11 @@ def test_stored_replies_follow_the_rules(spark, tables_dir, folder_name):
     for r in replies.select("reply_id", "reply_text", "requested_values").collect():
         want[r["reply_id"]] = judge(r["reply_text"], list(r["requested_values"]))
     assert got == want
+
+
+def test_words_end_at_every_whitespace_character_and_no_other(spark):
+    texts = [f"a{chr(c)}b" for c in range(1, 0x3100)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", word_count("text"), has_more_words("text", 1)).collect()
+    assert [tuple(r) for r in rows] == [(t, len(t.split()), len(t.split()) > 1) for t in texts]
+    # Most characters are printable ASCII, so a word tries that range before the long list of whitespace.
+    assert WORD_PATTERN.startswith("[!-~[")
