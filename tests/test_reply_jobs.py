@@ -178,3 +178,11 @@ def test_mappings_of_one_shape_are_read_in_one_go(spark, tables_dir, capsys, job
     job(spark, f"{tables_dir}/sf0.001").explain(extended=True)
     plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
     assert "ArrayType(StructType(StructField(raw_value" in plan
+
+
+def test_most_replies_are_parsed_a_single_time(spark, tables_dir, capsys):
+    stored.values_not_requested(spark, f"{tables_dir}/sf0.001").explain(extended=True)
+    plan = capsys.readouterr().out.split("Optimized Logical Plan")[1].split("Physical Plan")[0]
+    # Only text that holds a null of its own can close the array it is read in.
+    condition, second = plan.split("parseJson")[1:]
+    assert "NOT Contains(reply_text" in condition
